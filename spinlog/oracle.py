@@ -12,6 +12,39 @@ from importlib import resources
 
 # Job name -> package holding its reference SQL file.
 SQL_HOMES = {
+    "cap_recent_plays": "spinlog.operators",
+    "check_constraints": "spinlog.operators",
+    "classify_feature_lookups": "spinlog.operators",
+    "export_row_index": "spinlog.operators",
+    "failed_isrc_rows": "spinlog.operators",
+    "filter_has_genre": "spinlog.operators",
+    "filter_new_plays": "spinlog.operators",
+    "filter_scorable": "spinlog.operators",
+    "first_per_key": "spinlog.operators",
+    "genre_counts": "spinlog.operators",
+    "high_water_mark": "spinlog.operators",
+    "hourly_profile": "spinlog.plans",
+    "hourly_profile_by_listener": "spinlog.plans",
+    "hourly_profile_from_column": "spinlog.plans",
+    "hourly_profile_in_zone": "spinlog.plans",
+    "hourly_scores": "spinlog.operators",
+    "join_play_artists": "spinlog.operators",
+    "join_play_features": "spinlog.operators",
+    "label_score": "spinlog.operators",
+    "mbid_to_isrc": "spinlog.operators",
+    "order_report": "spinlog.operators",
+    "pending_isrcs": "spinlog.operators",
+    "reject_missing_track": "spinlog.operators",
+    "resolve_recordings": "spinlog.operators",
+    "scan_table": "spinlog.operators",
+    "settle_attempts": "spinlog.operators",
+    "shift_hour": "spinlog.operators",
+    "signed_probability": "spinlog.operators",
+    "split_genre_string": "spinlog.operators",
+    "time_parts": "spinlog.operators",
+    "top_genre_per_hour": "spinlog.operators",
+    "weekday_profile": "spinlog.plans",
+    "wide_plays": "spinlog.plans",
 }
 
 
