@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "parquet")
+# How CSV exports write a null, so that it reads back apart from '' (written "").
+CSV_NULL = "\\N"
 
 
 def export_path(out_dir: str, name: str, run_ts: datetime) -> str:
@@ -23,14 +25,14 @@ def export_path(out_dir: str, name: str, run_ts: datetime) -> str:
 def export_report(df: DataFrame, name: str, out_dir: str, run_ts: datetime, fmt: str = "csv") -> str:
     """Write a report under ``out_dir`` (created when absent) and return its folder.
 
-    CSV keeps null and '' apart: null is written as nothing, '' as "".
+    CSV keeps null and '' apart: null is written as \\N, '' as "".
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     path = export_path(out_dir, name, run_ts)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("emptyValue", '""').csv(path)
+        writer.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""').csv(path)
     else:
         writer.parquet(path)
     return path
@@ -39,5 +41,6 @@ def export_report(df: DataFrame, name: str, out_dir: str, run_ts: datetime, fmt:
 def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read an exported report back with its schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("emptyValue", "").csv(path)
+        reader = spark.read.schema(schema).option("header", True)
+        return reader.option("nullValue", CSV_NULL).option("emptyValue", "").csv(path)
     return spark.read.schema(schema).parquet(path)
