@@ -39,6 +39,8 @@ AS_OF = datetime(2026, 3, 30, 0, 0, tzinfo=timezone.utc)
 RUN_TS = datetime(2026, 3, 30, 12, 0, tzinfo=timezone.utc)
 # Search address of the recording lookup, ending where the ISRC goes.
 RECORDING_SEARCH = "https://musicbrainz.org/ws/2/recording/?query=isrc:"
+# Address of the audio feature lookup, ending where the recording ID goes.
+FEATURE_LOOKUP = "https://acousticbrainz.org/api/v1/"
 
 
 def _store(spark: SparkSession, tables_dir: str) -> TableStore:
@@ -273,6 +275,13 @@ def lookup_requests(spark: SparkSession, tables_dir: str, base: str = RECORDING_
     return E.lookup_requests(pending_isrcs(spark, tables_dir), base)
 
 
+def feature_requests(spark: SparkSession, tables_dir: str, base: str = FEATURE_LOOKUP) -> DataFrame:
+    """Feature lookup URLs for resolved recordings of pending ISRCs that still lack an answer."""
+    store = _store(spark, tables_dir)
+    kept = E.drop_stored_mbids(_kept(spark, tables_dir), store.table("acousticbrainz_data"), store.table("invalid_mbids"))
+    return E.feature_requests(kept, _features(spark, tables_dir), base)
+
+
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending = pending_isrcs(spark, tables_dir)
     return E.kept_mappings(E.resolved_pending(pending, _recordings(spark, tables_dir)))

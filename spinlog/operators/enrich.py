@@ -215,3 +215,15 @@ def lookup_requests(pending: DataFrame, base: str) -> DataFrame:
     """The request worklist: isrc, url = base + encoded ISRC + '&fmt=json'."""
     url = F.concat(F.lit(base), C.url_encode_path(F.col("isrc")), F.lit("&fmt=json"))
     return pending.select("isrc", url.alias("url"))
+
+
+def feature_requests(kept: DataFrame, features: DataFrame, base: str, retry_server_errors: bool = False) -> DataFrame:
+    """The feature lookup worklist: kept (isrc, mbid) pairs whose MBID has no decision yet.
+
+    url = base + MBID + '/high-level'. MBIDs answered only with retry
+    statuses, or never asked, are listed; decided ones are not.
+    """
+    decided = decisions(features, "mbid", [], retry_server_errors).select("mbid")
+    todo = kept.join(decided, "mbid", "left_anti")
+    url = F.concat(F.lit(base), C.url_encode_path(F.col("mbid")), F.lit("/high-level"))
+    return todo.select("mbid", "isrc", url.alias("url"))

@@ -18,21 +18,36 @@ from spinlog.functions import columns as C
 ITEM_KEY = ["listener_id", "fetched_at", "pos"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than that.
+
+    Landed pages usually arrive as many files and are read in parallel as
+    they are; a few large files would otherwise parse their JSON on a few
+    cores. The round-robin shuffle is added only in that case.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_play_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed document: listener_id, fetched_at, doc, parsed.
+    """Pages with their parsed items: listener_id, fetched_at, parsed, items.
 
     ``parsed`` is false for bodies that are null, truncated or not a JSON
-    object; their ``doc`` must not be used.
+    object; their ``items`` are null.
     """
     doc = F.from_json("body", schemas.PLAY_BODY, schemas.JSON_OPTIONS)
-    return pages.select("listener_id", "fetched_at", doc.alias("doc")).withColumn(
-        "parsed", F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
+    ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
+    return (
+        spread(pages)
+        .select("listener_id", "fetched_at", doc.alias("doc"))
+        .select("listener_id", "fetched_at", ok.alias("parsed"), F.when(ok, F.col("doc.items")).alias("items"))
     )
 
 
-def unparseable_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages whose body does not parse: the quarantine of the page reader."""
-    parsed = parse_play_pages(pages)
+def unparseable_pages(parsed: DataFrame) -> DataFrame:
+    """Distinct pages whose body does not parse, from :func:`parse_play_pages`."""
     return parsed.where(~F.col("parsed")).select("listener_id", "fetched_at").distinct()
 
 
@@ -45,6 +60,11 @@ def _track_state(track: Column) -> Column:
 
 
 def play_items(pages: DataFrame) -> DataFrame:
+    """One row per element of ``items`` of every parseable landed page, flattened."""
+    return items_of(parse_play_pages(pages))
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
     """One row per element of ``items`` of every parseable page, flattened.
 
     Columns: listener_id, fetched_at, pos (0-based), played_at (as given),
@@ -57,9 +77,8 @@ def play_items(pages: DataFrame) -> DataFrame:
     and item-level consumers call :func:`distinct_items` on the narrow
     projection they need, which shuffles far less than de-duplicating bodies.
     """
-    parsed = parse_play_pages(pages).where("parsed")
-    exploded = parsed.select(
-        "listener_id", "fetched_at", F.posexplode("doc.items").alias("pos", "item")
+    exploded = parsed.where("parsed").select(
+        "listener_id", "fetched_at", F.posexplode("items").alias("pos", "item")
     )
     item = F.col("item")
     track = item["track"]

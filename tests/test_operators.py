@@ -47,7 +47,7 @@ def test_play_items_and_rejects(spark):
     assert rejects == {(1, 1): "empty_id", (2, 0): "no_track", (2, 1): "no_id"}
     flat = P.flatten_plays(items).collect()
     assert sorted((r.listener_id, r.pos) for r in flat) == [(1, 0), (1, 2)]
-    assert pages_source.unparseable_pages(pages).count() == 1
+    assert pages_source.unparseable_pages(pages_source.parse_play_pages(pages)).count() == 1
     valid = pages_source.valid_items(pages)
     assert valid.count() == 2
 
