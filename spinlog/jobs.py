@@ -296,7 +296,8 @@ def new_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature candidates whose recording is not stored yet."""
     store = _store(spark, tables_dir)
     candidates = feature_candidates(spark, tables_dir)
-    return E.drop_stored_mbids(candidates, store.table("acousticbrainz_data"), store.table("invalid_mbids"))
+    kept = E.drop_stored_mbids(candidates, store.table("acousticbrainz_data"), store.table("invalid_mbids"))
+    return kept.select("isrc", "mbid", "outcome")
 
 
 def invalid_mbid_rows(spark: SparkSession, tables_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:

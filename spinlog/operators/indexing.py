@@ -2,17 +2,23 @@
 
 ``row_number()`` over ``partitionBy(group)`` sends every row of a group to
 one task; a listener holding a third of all plays would then be numbered by a
-single core. Here the rows are range-partitioned on (group, order...), which
-splits a large group over several partitions at sampled boundaries, numbered
-locally inside each (partition, group) slice, and shifted by the sizes of the
-group's slices in earlier partitions. The slice sizes form a small table (at
-most partitions + groups rows), and both branches read the same range
-shuffle, so local numbers and offsets agree.
+single core. Here only the key columns are range-partitioned on
+(group, order...), which splits a large group over several partitions at
+sampled boundaries; each (partition, group) slice is numbered locally, and
+shifted by the sizes of the group's slices in earlier partitions.
+
+The sampled boundaries depend on the order rows arrive in, which can change
+between two evaluations of a shuffled input, so the numbered keys are
+materialised once (a checkpoint in the shared folder) before offsets are
+derived from them; then both sides agree. The slice sizes form a small table
+(at most partitions + groups rows). The numbers are joined back to the rows
+on the key columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,26 +38,31 @@ def index_within(
 ) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each ``group`` value, ascending by ``order``.
 
-    ``order`` must make rows unique within a group for the numbering to be
-    deterministic. ``partitions`` defaults to the session's shuffle partitions.
+    ``order`` must make rows unique within a group. ``partitions`` defaults
+    to the session's shuffle partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).withColumn(
-        _PART, F.spark_partition_id()
+    ranged = (
+        df.select(*keys)
+        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+        .withColumn(_PART, F.spark_partition_id())
     )
     slice_window = Window.partitionBy(_PART, group)
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(slice_window.orderBy(*order)) - 1
-    ).withColumn(_SIZE, F.count(F.lit(1)).over(slice_window))
+    local = (
+        ranged.withColumn(_LOCAL, F.row_number().over(slice_window.orderBy(*order)) - 1)
+        .withColumn(_SIZE, F.count(F.lit(1)).over(slice_window))
+        .checkpoint(eager=True)
+    )
     sizes = local.select(_PART, group, _SIZE).distinct()
     earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, group, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_BEFORE)
+    offsets = sizes.select(_PART, group, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_BEFORE))
+    numbered = local.join(offsets, [_PART, group]).select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        (F.col(_BEFORE) + F.col(_LOCAL)).cast("long").alias(name),
     )
-    return (
-        local.join(offsets, [_PART, group])
-        .withColumn(name, (F.col(_BEFORE) + F.col(_LOCAL)).cast("long"))
-        .drop(_PART, _LOCAL, _SIZE, _BEFORE)
+    match = reduce(
+        lambda a, b: a & b, [df[k].eqNullSafe(numbered[f"_key_{i}"]) for i, k in enumerate(keys)]
     )
+    return df.join(numbered, match).drop(*[f"_key_{i}" for i in range(len(keys))])
