@@ -16,6 +16,7 @@ SQL_HOMES = {
     "cap_recent_plays": "spinlog.operators",
     "check_constraints": "spinlog.operators",
     "classify_feature_lookups": "spinlog.operators",
+    "database_round_trip": "spinlog.sources",
     "distinct_keys": "spinlog.operators",
     "duration_seconds": "spinlog.operators",
     "enrich_recordings": "spinlog.plans",

@@ -114,3 +114,23 @@ def test_stream_ingest_restart_matches_one_pass(spark, tmp_path):
     assert len(plays(one)) == len(set(plays(one)))
     assert sorted(tuple(r) for r in two.appended("genres").collect()) == [("a1", "rock")]
     assert two.appended("plays").where(F.col("played_ts").isNull()).count() == 0
+
+
+def test_database_round_trip_keeps_nulls_and_text(spark, tmp_path):
+    from spinlog import schemas
+    from spinlog.sources import jdbc
+
+    # Made-up songs: nulls, empty text, quotes, accents, CJK and a long name.
+    rows = [
+        ("t1", "Ünïcode 光", "", None, "1999", 0, "", None, None),
+        ("t2", "it's", "A, B", "alb", None, 120, "a1", "u", "I1"),
+        ("t3", "x" * 400, None, "", "2001-02", 7, "a2", "", ""),
+    ]
+    df = spark.createDataFrame(rows, schemas.SONG_DATA)
+    url = jdbc.embedded_derby_url(str(tmp_path / "db"))
+    jdbc.append_table(df, url, "song_data", schemas.SONG_DATA)
+    back = jdbc.read_table(spark, url, "song_data", schemas.SONG_DATA, key="track_id", ranges_from=df, slices=2)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    jdbc.append_table(df.select(*reversed(df.columns)), url, "song_data", schemas.SONG_DATA)
+    again = jdbc.read_table(spark, url, "song_data", schemas.SONG_DATA, key="track_id", ranges_from=df, slices=3)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(rows + rows)
