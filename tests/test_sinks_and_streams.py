@@ -134,3 +134,65 @@ def test_database_round_trip_keeps_nulls_and_text(spark, tmp_path):
     jdbc.append_table(df.select(*reversed(df.columns)), url, "song_data", schemas.SONG_DATA)
     again = jdbc.read_table(spark, url, "song_data", schemas.SONG_DATA, key="track_id", ranges_from=df, slices=3)
     assert sorted(tuple(r) for r in again.collect()) == sorted(rows + rows)
+
+
+def _brute_force_runs(page_rows, stored_plays):
+    """Apply every fetched_at group as one load run, in order, one row at a time."""
+    marks = {}
+    for lid, ts in stored_plays:
+        marks[lid] = max(marks.get(lid, ts), ts)
+    appended = {}
+    seen = set()
+    for fetched in sorted({r[1] for r in page_rows}):
+        group = []
+        for lid, f, body in page_rows:
+            if f != fetched or (lid, f) in seen:
+                continue
+            seen.add((lid, f))
+            try:
+                doc = json.loads(body)
+            except ValueError:
+                continue
+            if not isinstance(doc, dict):
+                continue
+            for pos, item in enumerate(doc.get("items") or []):
+                track = item.get("track") or {}
+                text = item.get("played_at")
+                if not track.get("id") or not text:
+                    continue
+                try:
+                    ts = datetime.fromisoformat(text).astimezone(timezone.utc).replace(tzinfo=None)
+                except ValueError:
+                    continue
+                group.append((lid, ts, pos, text, track["id"]))
+        new = {}
+        for lid, ts, pos, text, tid in sorted(group):
+            if lid in marks and ts <= marks[lid]:
+                continue
+            new.setdefault((lid, ts), (text, tid))
+        for (lid, ts), (text, tid) in new.items():
+            appended[(lid, ts)] = (text, tid)
+            marks[lid] = max(marks.get(lid, ts), ts)
+    return appended
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_ingest_matches_run_by_run_load(spark, data_dir, tmp_path, scale):
+    import os
+
+    from spinlog.sources.tables import read_landed
+
+    folder = os.path.join(data_dir, scale)
+    store = TableStore(spark, str(tmp_path / "store"), folder)
+    artists = read_landed(spark, folder, "artist_pages")
+    got = stream_ingest.run_stream_ingest(
+        store, folder, artists, str(tmp_path / "ckpt"), name_pattern="play_pages.parquet"
+    )
+    ours = {
+        (r.listener_id, r.played_ts.replace(tzinfo=None)): (r.played_at, r.track_id) for r in got.collect()
+    }
+    pages = [tuple(r) for r in read_landed(spark, folder, "play_pages").collect()]
+    pages = [(lid, f.replace(tzinfo=None), body) for lid, f, body in pages]
+    stored = [(r.listener_id, r.played_ts.replace(tzinfo=None)) for r in store.scan("plays", ["listener_id", "played_ts"]).collect() if r.played_ts]
+    stored = [s for s in stored if (s[0], s[1]) not in ours]
+    assert ours == _brute_force_runs(pages, stored)
