@@ -27,6 +27,7 @@ SQL_HOMES = {
     "export_wide_plays": "spinlog.plans",
     "failed_isrc_rows": "spinlog.operators",
     "feature_candidates": "spinlog.operators",
+    "feature_requests": "spinlog.operators",
     "featured_artists_text": "spinlog.operators",
     "filter_has_genre": "spinlog.operators",
     "filter_lookback": "spinlog.operators",
@@ -44,11 +45,14 @@ SQL_HOMES = {
     "hourly_scores": "spinlog.operators",
     "ingest_plays": "spinlog.plans",
     "ingest_plays_keep_late": "spinlog.plans",
+    "init_tables": "spinlog.sources",
     "invalid_mbid_rows": "spinlog.operators",
     "join_hour_genre": "spinlog.operators",
     "join_play_artists": "spinlog.operators",
     "join_play_features": "spinlog.operators",
     "label_score": "spinlog.operators",
+    "lookup_artist_genres": "spinlog.operators",
+    "lookup_requests": "spinlog.operators",
     "mbid_to_isrc": "spinlog.operators",
     "new_artists": "spinlog.operators",
     "new_features": "spinlog.operators",
@@ -59,7 +63,9 @@ SQL_HOMES = {
     "parse_played_at": "spinlog.operators",
     "pending_isrcs": "spinlog.operators",
     "primary_artist": "spinlog.operators",
+    "read_artist_pages": "spinlog.sources",
     "read_play_pages": "spinlog.operators",
+    "read_recording_lookups": "spinlog.sources",
     "reject_missing_track": "spinlog.operators",
     "resolve_recordings": "spinlog.operators",
     "round_score": "spinlog.operators",
