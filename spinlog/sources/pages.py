@@ -126,7 +126,7 @@ def parse_artist_pages(artist_pages: DataFrame) -> DataFrame:
     genres list reads as empty and null genre names are dropped.
     """
     doc = F.from_json("body", schemas.ARTIST_BODY, schemas.JSON_OPTIONS)
-    parsed = artist_pages.select("fetched_at", doc.alias("doc")).where(
+    parsed = spread(artist_pages).select("fetched_at", doc.alias("doc")).where(
         F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
     )
     entries = parsed.select("fetched_at", F.explode("doc.artists").alias("a")).where(
@@ -136,15 +136,18 @@ def parse_artist_pages(artist_pages: DataFrame) -> DataFrame:
     return entries.select(F.col("a.id").alias("artist_id"), "fetched_at", genres.alias("genres"))
 
 
-def latest_artist_genres(artist_pages: DataFrame) -> DataFrame:
+def latest_artist_genres(artist_pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One genre list per artist: artist_id, genres.
 
     The list comes from the newest page holding the artist; pages fetched at
     the same instant are broken by the list that sorts first. Repeats are
     removed keeping the first. One aggregate per artist, partially combined
     before the shuffle, so an artist on every page costs one row per task.
+    ``only`` (a DataFrame with artist_id) limits the work to those artists.
     """
     entries = parse_artist_pages(artist_pages)
+    if only is not None:
+        entries = entries.join(only.select("artist_id"), "artist_id", "left_semi")
     pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("newest"), F.col("genres").alias("genres")))
     return entries.groupBy("artist_id").agg(pick.alias("p")).select(
         "artist_id", F.array_distinct("p.genres").alias("genres")
