@@ -179,9 +179,16 @@ def feature_candidates(kept: DataFrame, features: DataFrame, retry_server_errors
 
     outcome is 'found' for 200 and 'error' for any other decided status.
     """
-    decided = decided_lines(features, "mbid", retry_server_errors).where(F.col("status") != 404)
+    return candidates_from_decided(kept, decided_lines(features, "mbid", retry_server_errors))
+
+
+def candidates_from_decided(kept: DataFrame, decided: DataFrame) -> DataFrame:
+    """As :func:`feature_candidates`, from already decided feature lines."""
     outcome = F.when(F.col("status") == 200, F.lit("found")).otherwise(F.lit("error"))
-    return kept.join(decided, "mbid").select("isrc", "mbid", outcome.alias("outcome"), "highlevel")
+    return (
+        kept.join(decided.where(F.col("status") != 404), "mbid")
+        .select("isrc", "mbid", outcome.alias("outcome"), "highlevel")
+    )
 
 
 def drop_stored_mbids(rows: DataFrame, features: DataFrame, invalid_mbids: DataFrame) -> DataFrame:
@@ -199,10 +206,13 @@ def feature_rows(candidates: DataFrame) -> DataFrame:
 
 def invalid_mbid_rows(kept: DataFrame, features: DataFrame, run_ts: datetime, retry_server_errors: bool = False) -> DataFrame:
     """Kept MBIDs decided 404, with their ISRC and the run time: mbid, isrc, last_attempt."""
-    decided = decisions(features, "mbid", [], retry_server_errors).where(F.col("status") == 404)
-    return kept.join(decided.select("mbid"), "mbid").select(
-        "mbid", "isrc", F.lit(run_ts).cast("timestamp").alias("last_attempt")
-    )
+    return invalid_from_decided(kept, decisions(features, "mbid", [], retry_server_errors), run_ts)
+
+
+def invalid_from_decided(kept: DataFrame, decided: DataFrame, run_ts: datetime) -> DataFrame:
+    """As :func:`invalid_mbid_rows`, from already decided feature lines."""
+    invalid = decided.where(F.col("status") == 404).select("mbid")
+    return kept.join(invalid, "mbid").select("mbid", "isrc", F.lit(run_ts).cast("timestamp").alias("last_attempt"))
 
 
 def failed_isrc_rows(resolved: DataFrame, run_ts: datetime) -> DataFrame:

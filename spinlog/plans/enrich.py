@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlog import schemas
 from spinlog.operators import enrich as E
 from spinlog.sources import lookups
 from spinlog.sources.tables import TableStore
@@ -53,19 +54,29 @@ def enrichment_deltas(
     feature_log: DataFrame,
     run_ts: datetime,
     retry_server_errors: bool = False,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(pending, feature rows, failed ISRC rows, invalid MBID rows), all lazy."""
-    pending = pending_in(store)
-    recordings = lookups.read_recording_lookups(recording_log).join(pending, "isrc", "left_semi")
-    features = lookups.read_feature_lookups(feature_log)
-    resolved = E.resolved_pending(pending, recordings, retry_server_errors)
-    kept = E.drop_stored_mbids(
-        E.kept_mappings(resolved), store.table("acousticbrainz_data"), store.table("invalid_mbids")
+    pending: DataFrame | None = None,
+    materialise=lambda df: df,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(feature rows, failed ISRC rows, invalid MBID rows) for the pending ISRCs.
+
+    Each log is cut to the keys this run needs before any body is parsed:
+    recording lines of pending ISRCs, feature lines of their kept recordings.
+    ``materialise`` is applied to the shared intermediates (outcomes, kept
+    pairs, decided feature lines) so the three deltas do not recompute them.
+    """
+    if pending is None:
+        pending = pending_in(store)
+    recordings = lookups.read_recording_lookups(recording_log.join(pending, "isrc", "left_semi"))
+    resolved = materialise(E.resolved_pending(pending, recordings, retry_server_errors))
+    kept = materialise(
+        E.drop_stored_mbids(E.kept_mappings(resolved), store.table("acousticbrainz_data"), store.table("invalid_mbids"))
     )
-    feature_rows = E.feature_rows(E.feature_candidates(kept, features, retry_server_errors))
-    invalid_rows = E.invalid_mbid_rows(kept, features, run_ts, retry_server_errors)
+    features = lookups.read_feature_lookups(feature_log.join(kept.select("mbid"), "mbid", "left_semi"))
+    decided = materialise(E.decided_lines(features, "mbid", retry_server_errors))
+    feature_rows = E.feature_rows(E.candidates_from_decided(kept, decided))
+    invalid_rows = E.invalid_from_decided(kept, decided, run_ts)
     failed_rows = E.failed_isrc_rows(resolved, run_ts)
-    return pending, feature_rows, failed_rows, invalid_rows
+    return feature_rows, failed_rows, invalid_rows
 
 
 def enrich_recordings(
@@ -83,17 +94,14 @@ def enrich_recordings(
     """
     for name in ENRICH_TABLES:
         store.create(name)
-    pending, feature_rows, failed_rows, invalid_rows = enrichment_deltas(
-        store, recording_log, feature_log, run_ts, retry_server_errors
-    )
-    pending = _materialise(pending)
+    pending = _materialise(pending_in(store))
     n_pending = pending.count()
     if n_pending == 0:
-        empty = feature_rows.limit(0)
+        spark = pending.sparkSession
         return EnrichResult(
-            features=_materialise(empty),
-            failed_isrcs=_materialise(failed_rows.limit(0)),
-            invalid_mbids=_materialise(invalid_rows.limit(0)),
+            features=spark.createDataFrame([], schemas.ACOUSTICBRAINZ_DATA),
+            failed_isrcs=spark.createDataFrame([], schemas.FAILED_ISRCS),
+            invalid_mbids=spark.createDataFrame([], schemas.INVALID_MBIDS),
             still_pending=pending,
             counts={
                 "pending_isrcs": 0,
@@ -103,6 +111,9 @@ def enrich_recordings(
                 "still_pending": 0,
             },
         )
+    feature_rows, failed_rows, invalid_rows = enrichment_deltas(
+        store, recording_log, feature_log, run_ts, retry_server_errors, pending, _materialise
+    )
     feature_rows = _materialise(feature_rows)
     failed_rows = _materialise(failed_rows)
     invalid_rows = _materialise(invalid_rows)
