@@ -176,3 +176,52 @@ def test_other_reports(loaded):
     assert sorted(r.row_index for r in indexed) == [0, 1, 2, 3, 4]
     by_genre = {r.track_id: r.artist_genre for r in wide}
     assert by_genre["tr1"] == "pop, rock"
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+class _CrashingStore(TableStore):
+    """A store whose append fails for one table, as if the job died there."""
+
+    def __init__(self, spark, root, fail_on):
+        super().__init__(spark, root)
+        self.fail_on = fail_on
+
+    def append(self, name, rows):
+        if name == self.fail_on:
+            raise _Crash(name)
+        super().append(name, rows)
+
+
+def _snapshot(store):
+    tables = ("plays", "song_data", "artist_data", "genres", "acousticbrainz_data", "failed_isrcs", "invalid_mbids")
+    out = {}
+    for t in tables:
+        df = store.table(t)
+        if "last_attempt" in df.columns:
+            df = df.drop("last_attempt")
+        out[t] = sorted(tuple(r) for r in df.collect())
+    return out
+
+
+@pytest.mark.parametrize("fail_on", ["song_data", "plays", "acousticbrainz_data"])
+def test_rerun_after_a_failed_write_repairs_the_tables(spark, tmp_path, fail_on):
+    t1 = datetime(2024, 1, 8, 0, 0, tzinfo=timezone.utc)
+    t2 = datetime(2024, 1, 8, 12, 0, tzinfo=timezone.utc)
+    recordings, features = _log(spark, RECORDINGS, "isrc"), _log(spark, FEATURES, "mbid")
+
+    def run(store):
+        ingest_plan.ingest_plays(store, _pages(spark, BATCH1, t1), _artist_pages(spark, ARTISTS1, t1))
+        ingest_plan.ingest_plays(store, _pages(spark, BATCH2, t2), _artist_pages(spark, ARTISTS2, t2))
+        enrich_plan.enrich_recordings(store, recordings, features, RUN_TS)
+
+    clean = TableStore(spark, str(tmp_path / "clean"))
+    run(clean)
+    root = str(tmp_path / "crashed")
+    with pytest.raises(_Crash):
+        run(_CrashingStore(spark, root, fail_on))
+    repaired = TableStore(spark, root)
+    run(repaired)
+    assert _snapshot(repaired) == _snapshot(clean)
