@@ -56,6 +56,18 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def append_plays(rows: DataFrame, path: str) -> None:
+    """Append play rows under ``path``, partitioned by play_date.
+
+    Rows are range-partitioned and sorted by (play_date, listener_id,
+    played_ts), so each date folder gets a few files clustered by listener
+    and time, and a busy date is split over several tasks instead of one.
+    """
+    order = ["play_date", "listener_id", "played_ts"]
+    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered.write.mode("append").partitionBy("play_date").parquet(path)
+
+
 @dataclass
 class TableStore:
     """The stored tables under ``root``, optionally over a read-only ``snapshot``.
@@ -121,19 +133,11 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name; columns the rows omit are stored as null."""
-        schema = schemas.STORED_TABLES[name]
-        aligned = align(rows, schema)
-        parts = schemas.PARTITION_COLUMNS.get(name)
-        writer = aligned.write.mode("append")
-        if parts:
-            # Cluster by date, listener and time so that each date folder gets
-            # few, sorted files; a range split keeps a busy date from landing
-            # in a single task.
-            aligned = aligned.repartitionByRange(*parts, "listener_id", "played_ts").sortWithinPartitions(
-                *parts, "listener_id", "played_ts"
-            )
-            writer = aligned.write.mode("append").partitionBy(*parts)
-        writer.parquet(self._path(name))
+        aligned = align(rows, schemas.STORED_TABLES[name])
+        if name == "plays":
+            append_plays(aligned, self._path(name))
+        else:
+            aligned.write.mode("append").parquet(self._path(name))
 
 
 def init_tables(store: TableStore) -> DataFrame:
