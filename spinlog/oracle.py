@@ -64,6 +64,7 @@ SQL_HOMES = {
     "pending_isrcs": "spinlog.operators",
     "primary_artist": "spinlog.operators",
     "read_artist_pages": "spinlog.sources",
+    "read_feature_lookups": "spinlog.sources",
     "read_play_pages": "spinlog.operators",
     "read_recording_lookups": "spinlog.sources",
     "reject_missing_track": "spinlog.operators",
