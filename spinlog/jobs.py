@@ -26,7 +26,7 @@ from spinlog.plans import enrich as enrich_plan
 from spinlog.plans import ingest as ingest_plan
 from spinlog.plans import refresh as refresh_plan
 from spinlog.plans import reports as report_plans
-from spinlog.session import new_run_dir, use_utc
+from spinlog.session import materialise, new_run_dir, use_utc
 from spinlog.sources import export as export_sink
 from spinlog.sources import jdbc
 from spinlog.sources import lookups
@@ -622,11 +622,10 @@ def init_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artists known only from genres appended to artist_data by column name."""
     store = _writable_store(spark, tables_dir, "append")
-    missing = (
+    missing = materialise(
         store.scan("genres", ["artist_id"])
         .distinct()
         .join(store.scan("artist_data", ["artist_id"]), "artist_id", "left_anti")
-        .checkpoint(eager=True)
     )
     store.append("artist_data", missing)
     return store.table("artist_data")

@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlog.session import materialise
+
 _PART = "_slice_part"
 _LOCAL = "_slice_local"
 _SIZE = "_slice_size"
@@ -50,10 +52,10 @@ def index_within(
         .withColumn(_PART, F.spark_partition_id())
     )
     slice_window = Window.partitionBy(_PART, group)
-    local = (
-        ranged.withColumn(_LOCAL, F.row_number().over(slice_window.orderBy(*order)) - 1)
-        .withColumn(_SIZE, F.count(F.lit(1)).over(slice_window))
-        .checkpoint(eager=True)
+    local = materialise(
+        ranged.withColumn(_LOCAL, F.row_number().over(slice_window.orderBy(*order)) - 1).withColumn(
+            _SIZE, F.count(F.lit(1)).over(slice_window)
+        )
     )
     sizes = local.select(_PART, group, _SIZE).distinct()
     earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

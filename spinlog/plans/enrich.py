@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from spinlog import schemas
 from spinlog.operators import enrich as E
+from spinlog.session import materialise
 from spinlog.sources import lookups
 from spinlog.sources.tables import TableStore
 
@@ -33,9 +34,6 @@ class EnrichResult:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
 
 def pending_in(store: TableStore) -> DataFrame:
     """ISRCs of the store's songs that still need enrichment."""
@@ -93,7 +91,7 @@ def enrich_recordings(
     """
     for name in ENRICH_TABLES:
         store.create(name)
-    pending = _materialise(pending_in(store))
+    pending = materialise(pending_in(store))
     n_pending = pending.count()
     if n_pending == 0:
         spark = pending.sparkSession
@@ -111,11 +109,11 @@ def enrich_recordings(
             },
         )
     feature_rows, failed_rows, invalid_rows = enrichment_deltas(
-        store, recording_log, feature_log, run_ts, retry_server_errors, pending, _materialise
+        store, recording_log, feature_log, run_ts, retry_server_errors, pending, materialise
     )
-    feature_rows = _materialise(feature_rows)
-    failed_rows = _materialise(failed_rows)
-    invalid_rows = _materialise(invalid_rows)
+    feature_rows = materialise(feature_rows)
+    failed_rows = materialise(failed_rows)
+    invalid_rows = materialise(invalid_rows)
 
     store.append("invalid_mbids", invalid_rows)
     store.append("failed_isrcs", failed_rows)
@@ -126,7 +124,7 @@ def enrich_recordings(
         .unionByName(failed_rows.select("isrc"))
         .unionByName(invalid_rows.select("isrc"))
     )
-    still = _materialise(pending.join(settled, "isrc", "left_anti"))
+    still = materialise(pending.join(settled, "isrc", "left_anti"))
     counts = {
         "pending_isrcs": n_pending,
         "features_added": feature_rows.count(),
