@@ -34,6 +34,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/spinlog/{purpose}-{uuid.uuid4().hex}"
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
 
@@ -41,7 +49,7 @@ def materialise(df: DataFrame) -> DataFrame:
     branches must see the same rows. The SparkContext takes its checkpoint
     folder from the session setting when it has none yet.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    sc = spark_context(df.sparkSession)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)

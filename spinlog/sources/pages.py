@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spinlog import schemas
 from spinlog.functions import columns as C
+from spinlog.session import spark_context
 
 ITEM_KEY = ["listener_id", "fetched_at", "pos"]
 
@@ -25,7 +26,10 @@ def spread(df: DataFrame) -> DataFrame:
     they are; a few large files would otherwise parse their JSON on a few
     cores. The round-robin shuffle is added only in that case.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    sc = spark_context(df.sparkSession)
+    if sc is None:
+        return df
+    cores = sc.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
