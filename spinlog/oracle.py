@@ -70,6 +70,7 @@ SQL_HOMES = {
     "reject_missing_track": "spinlog.operators",
     "resolve_recordings": "spinlog.operators",
     "round_score": "spinlog.operators",
+    "refresh_and_export": "spinlog.plans",
     "run_counts": "spinlog.plans",
     "scan_table": "spinlog.operators",
     "settle_attempts": "spinlog.operators",
