@@ -1,5 +1,7 @@
 """Plan shape and order properties of the reports."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -10,7 +12,10 @@ BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(
