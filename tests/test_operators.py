@@ -21,6 +21,9 @@ def test_index_within_splits_a_hot_group(spark):
             assert got[(g, o)] == i
 
 
+# Pages, tracks and lookup responses in these tests are made up for the tests.
+
+
 def _page(listener, fetched, items):
     return (listener, fetched, json.dumps({"items": items}))
 

@@ -56,7 +56,7 @@ def test_export_round_trip_keeps_nulls_and_empty_text(spark, tmp_path, fmt):
 
 
 def _pages(spark, n_pages, start, listeners=(1, 2)):
-    """Overlapping polls: each page repeats the previous page's plays."""
+    """Made-up overlapping polls: each page repeats most of the previous page's plays."""
     rows = []
     for p in range(n_pages):
         fetched = start + timedelta(hours=p)
