@@ -18,9 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Lineage is cut there (``DataFrame.checkpoint``) and scratch outputs of a
-    run live under it, so they survive the loss of any executor.
+    run live under it, so they survive the loss of any executor. Where the
+    setting is absent, the SparkContext's own checkpoint folder is used.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        sc = spark_context(spark)
+        root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; the jobs need a shared folder for "
