@@ -136,8 +136,17 @@ def validate_batch(new_items: DataFrame) -> DataFrame:
 
     A conflict is a play key that occurs twice within one page or carries two
     different track IDs; the same play on several pages is not one.
+
+    Copies of an item come from copies of a whole page, so they share their
+    play key too: after one hash partitioning on the play key, removing
+    copies and both groupings below run without another shuffle, and a busy
+    listener's plays still spread over all tasks.
     """
-    items = distinct_items(new_items.select(*ITEM_KEY, "played_ts", "track_id"))
+    items = (
+        new_items.select(*ITEM_KEY, "played_ts", "track_id")
+        .repartition(*PLAY_ID)
+        .dropDuplicates([*ITEM_KEY, "played_ts"])
+    )
     per_page = items.groupBy(*PLAY_ID, "fetched_at").agg(
         F.count(F.lit(1)).alias("k"), F.min("track_id").alias("lo"), F.max("track_id").alias("hi")
     )
