@@ -141,12 +141,19 @@ def hourly_profile_rows(
     Scores and entries cover scorable plays; the genre covers every play whose
     artist has genres. Hours without a scorable play have no row. With ``tz``
     the hour is local time in that zone and no shift is applied.
+
+    Both sides start from the same reduced counts, so plays are scanned and
+    shuffled once and the second side reuses that exchange. The keys come
+    from never-null play columns; joining them null-safely keeps the
+    optimizer from adding not-null filters to one side only, which would
+    make the two scans differ.
     """
     keys = [*by, "h"]
     counts = hourly_track_counts(plays, by, tz)
-    scores = score_counts(counts, song_data, features, keys)
-    top = top_genre(genre_counts_from(counts, song_data, genre_rows, keys), keys)
-    joined = scores.join(top.drop("plays"), keys, "left")
+    scores = score_counts(counts, song_data, features, keys).alias("s")
+    top = top_genre(genre_counts_from(counts, song_data, genre_rows, keys), keys).alias("t")
+    same_keys = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    joined = scores.join(top, same_keys, "left").select("s.*", "t.most_common_genre")
     shown = F.col("h").cast("int") if tz is not None or offset is None else C.shift_hour(F.col("h"), offset)
     return joined.orderBy(*by, "h").select(
         *by,

@@ -61,3 +61,13 @@ def test_partition_count_does_not_change_results(spark, data_dir):
 def test_top_per_listener_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.cap_recent_plays(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["hourly_profile", "hourly_profile_by_listener", "hourly_profile_from_column"])
+def test_hourly_report_scans_plays_once(spark, data_dir, name):
+    """Scores and genres share one scan and one shuffle of the plays."""
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("plays.parquet") == 1
+    assert "ReusedExchange" in plan
