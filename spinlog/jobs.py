@@ -347,11 +347,15 @@ def top_genre_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_hour_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored UTC hours with their most common genre, null where none."""
-    scores = hourly_scores(spark, tables_dir)
-    top = top_genre_per_hour(spark, tables_dir).drop("plays")
-    return scores.join(top, "hour", "left").select(
-        "hour", "danceability_score", "brightness_score", "male_score", "entries", "most_common_genre"
+    """Scored UTC hours with their most common genre, null where none.
+
+    The hour never is null; the null-safe join keeps both sides' plans alike,
+    so they share one scan and shuffle of the plays.
+    """
+    scores = hourly_scores(spark, tables_dir).alias("s")
+    top = top_genre_per_hour(spark, tables_dir).drop("plays").alias("t")
+    return scores.join(top, F.col("s.hour").eqNullSafe(F.col("t.hour")), "left").select(
+        "s.hour", "danceability_score", "brightness_score", "male_score", "entries", "most_common_genre"
     )
 
 

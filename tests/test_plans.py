@@ -63,7 +63,9 @@ def test_top_per_listener_limits_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("name", ["hourly_profile", "hourly_profile_by_listener", "hourly_profile_from_column"])
+@pytest.mark.parametrize(
+    "name", ["hourly_profile", "hourly_profile_by_listener", "hourly_profile_from_column", "join_hour_genre"]
+)
 def test_hourly_report_scans_plays_once(spark, data_dir, name):
     """Scores and genres share one scan and one shuffle of the plays."""
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
