@@ -58,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     left = F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("most").over(earlier), F.lit(0.0))
     level = weighted.withColumn("level", left / F.sum("weight").over(later))
     capped = F.col("level") * F.col("weight") >= F.col("most")
-    common = F.min(F.when(~capped, F.col("level"))).over(everything)
+    common = F.max(F.when(~capped, F.col("level"))).over(everything)
     return level.withColumn("common", common).withColumn(
         "target", F.when(capped, F.col("most")).otherwise(F.col("common") * F.col("weight"))
     ).drop("weight", "most", "level", "common")
