@@ -9,7 +9,10 @@ sequences' free space and nothing else, however many documents it packs.
 
 from __future__ import annotations
 
+import functools
+import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,46 +21,63 @@ from pyspark.sql import DataFrame
 
 PIECES = "{key} {type}, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
-# Text between such gaps is tokenised alike in any surroundings, so that
-# repeated words are looked up. Other white space may join neighbours.
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+# A space after other white space: there, words are not tokenised one by one.
+WIDE_GAP = re.compile(r"\s ")
+# The split pattern of byte-level BPE vocabularies of this kind.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
+def byte_characters() -> dict[str, int]:
+    """The characters by which byte-level vocabularies spell the 256 bytes.
+
+    Printable Latin-1 characters stand for themselves, the others for the
+    characters from 256 on, in order.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+class Encoder(dict):
     """Token ids of texts as little-endian 32-bit bytes, by a tokenizers file.
 
-    Special tokens inside a text are ordinary text. Chunks seen before come
-    from a table that is started anew when it holds ``remembered`` entries.
+    The file's byte-level BPE vocabulary is run by tiktoken, whose ids are the
+    same and which is several times faster. Special tokens inside a text are
+    ordinary text. The entries are the ids of words after a space; the table is
+    started anew when it holds ``remembered`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        with open(tokenizer_file, encoding="utf-8") as file:
+            model = json.load(file)
+        special = {x["content"] for x in model["added_tokens"]}
+        spelled = byte_characters()
+        ranks = {bytes(map(spelled.__getitem__, t)): n for t, n in model["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pa.array(x.ids, pa.uint32()).buffers()[1].to_pybytes()[: 4 * len(x.ids)] if x.ids else b"" for x in found]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._ids(" " + word)
+        return found
 
     def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        chunks = CHUNK.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            pass
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = list(set(chunks).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, chunks))
+        if WIDE_GAP.search(text):
+            return self._ids(text)
+        if len(self) > self.remembered:
+            self.clear()
+        first, *others = text.split(" ")
+        return self._ids(first) + b"".join(map(self.__getitem__, others))
+
+
+@functools.cache
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """The file's encoder, loaded once in each Python process."""
+    return Encoder(tokenizer_file)
 
 
 class OpenSequences:
