@@ -6,16 +6,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import mixing, packing, sharding
+from spinlog.llm import minhash, mixing, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(key: str, parts: int) -> Column:
+    """Whether a row is kept from training, by the checksum of its key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts == 2
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from three quarters of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    machine = toxicity.learn_toxicity(docs, labels.filter(~held_out("doc_id", 4)))
+    scored = docs.select(
+        "doc_id", F.coalesce(held_out("doc_id", 4), F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), machine).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one kept."""
+    return minhash.near_duplicates(_table(spark, folder, "documents")).drop("print")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in eight equal shards by id, and where a ninth shard would put them."""
     docs = _table(spark, folder, "documents")
@@ -47,5 +67,5 @@ def tokenizer_file(folder: str | None = None) -> str:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into sequences of 2048 tokens, one row per piece."""
     file = tokenizer_file()
-    packed = packing.pack_documents(_table(spark, folder, "documents"), lambda: packing.Encoder(file))
+    packed = packing.pack_documents(_table(spark, folder, "documents"), lambda: packing.encoder_of(file))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
