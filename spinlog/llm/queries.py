@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import minhash, mixing, packing, sharding, toxicity
+from spinlog.llm import bit_sliced, embedding_dedup, minhash, mixing, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,15 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     file = tokenizer_file()
     packed = packing.pack_documents(_table(spark, folder, "documents"), lambda: packing.encoder_of(file))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors by inner product of every hundredth vector."""
+    rows = _table(spark, folder, "embeddings")
+    found = bit_sliced.top_k(bit_sliced.build_index(rows, "vec_id", "embedding"), rows.filter("vec_id % 100 = 0"), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("key").alias("vec_id"), "score")
+
+
+def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
