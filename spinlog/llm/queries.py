@@ -4,12 +4,15 @@ package to the whole of its table and derives digest columns from the result.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import bit_sliced, embedding_dedup, minhash, mixing, packing, sharding, toxicity
+from spinlog.llm import bit_sliced, chat, embedding_dedup, html_text, minhash, mixing, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,53 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate vectors within each label."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    found = pages.select("page_id", "url", html_text.main_text(F.col("html"), html_text.learn_layouts(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def summarise_chats(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text.
+
+    One row per conversation: conv_id, n_turns, turns_sha256 over role and text
+    of each turn, loss_chars and loss_sha256 over what the loss covers, and
+    formatted_chars. Digests grow turn by turn, so that no conversation is held.
+    """
+    formatted = chat.format_turns(turns)
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: list | None = None
+
+        def done(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
+            columns = list(zip(*([r[0], r[1], r[2].hexdigest(), r[3], r[4].hexdigest(), r[5]] for r in rows), strict=True))
+            kinds = [schema.field(0).type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+        schema = None
+        for batch in batches:
+            schema, ready = batch.schema, []
+            for conversation, rendered, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if current is None or current[0] != conversation:
+                    if current:
+                        ready.append(current)
+                    current = [conversation, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                for role, text, _, _ in chat.parse(rendered):
+                    current[1] += 1
+                    current[2].update(f"{role}\n{text}\n".encode())
+                if length:
+                    covered = chat.unescape(rendered[start : start + length])
+                    current[3] += len(covered)
+                    current[4].update(covered.encode())
+                current[5] += len(rendered)
+            if ready:
+                yield done(ready, schema)
+        if current:
+            yield done([current], schema)
+
+    return formatted.mapInArrow(read, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
