@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import bit_sliced, chat, embedding_dedup, html_text, minhash, mixing, packing, sharding, toxicity
+from spinlog.llm import bit_sliced, chat, embedding_dedup, html_text, katz, minhash, mixing, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +34,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
 
 
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document by a bigram model of six sevenths of them."""
+    return katz.score_texts(_table(spark, folder, "documents"), "doc_id", "text", held_out("doc_id", 7))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one kept."""
     return minhash.near_duplicates(_table(spark, folder, "documents")).drop("print")
