@@ -9,11 +9,12 @@ registers are filled.
 
 Texts that agree in a whole band of registers are compared by the exact
 Jaccard similarity of their distinct shingles. Texts with equal shingles are
-one class throughout. In each band bucket, members are compared with one of
-them; then members that ended in another component than it are compared with
-the bucket's other members in different components. So a bucket full of
-near copies costs one comparison for each copy, and no link between different
-components is lost.
+one class throughout. In each band bucket, members are first compared with its
+centre, the member that shares most with others, which joins most of a large
+group of near copies at one comparison each. All texts that met one centre
+then form a cluster; where a cluster still holds several components, its
+members are compared across them in blocks of bounded size, and only links
+that join components leave a block.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from spinlog.llm.text import WordHasher, mixed, shingles
 from spinlog.session import materialise
 
 STEP = np.uint64(0xD1342543DE82EF95)
+BLOCK_ROWS = 1024  # of a cluster, compared with each other block of it
 
 
 def first_arrivals(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
@@ -63,10 +65,6 @@ def first_arrivals(elements: np.ndarray, weights: np.ndarray, registers: int) ->
         until *= 2
 
 
-def _rows(out: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in schema], schema=schema)
-
-
 def sign_documents(docs: DataFrame, doc_id: str, text: str, words: int, bands: int, band_rows: int) -> DataFrame:
     """(doc_id, print, content, size, near, far, buckets) of every document.
 
@@ -137,6 +135,43 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
+def links_across(table: pa.Table, similarity: float) -> pa.Table:
+    """Links that join the parts of a block of texts, each join once.
+
+    ``table`` has content, part and shingles; pairs within a part are left out.
+    """
+    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    parts = np.unique(np.array([x.hex() for x in table["part"].to_pylist()]), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    kept = uses[column] > 1
+    owner, column = owner[kept], np.unique(column[kept], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, 2048):
+        here = slice(*np.searchsorted(column, [first, first + 2048]))
+        slab = np.zeros((len(sets), 2048), np.float32)
+        slab[owner[here], column[here] - first] = 1
+        shared += slab @ slab.T
+    links = shared >= similarity * (sizes[:, None] + sizes[None, :] - shared)
+    found = []
+    for a, b in zip(*np.nonzero(np.triu(links & (parts[:, None] != parts[None, :]))), strict=True):
+        if parts[a] != parts[b]:
+            found.append((a, b))
+            parts[parts == parts[b]] = parts[a]
+    content = table["content"].combine_chunks()
+    return pa.table({name: content.take(pa.array([f[n] for f in found], pa.int64())) for n, name in enumerate("ab")})
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> DataFrame:
+    """(content, text) of the documents that stand for the ``wanted`` classes."""
+    named = docs.select(F.col(doc_id).alias("i"), F.col(text).alias("text")).withColumn("p", text_print(F.col("text")))
+    ids = wanted.select("content", F.col("doc_id").alias("i"), F.col("print").alias("p"))
+    return named.join(ids, ["i", "p"]).dropDuplicates(["i", "p"]).select("content", "text")
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -159,49 +194,46 @@ def near_duplicates(
     signed = materialise(sign_documents(docs, doc_id, text, words, bands, band_rows))
     whole = F.struct("doc_id", "print", "size", "near", "far", "buckets")
     classes = materialise(signed.filter("content is not null").groupBy("content").agg(F.min(whole).alias("r")).select("content", "r.*"))
-    member = F.struct("content", "size", "near", "far").alias("m")
-    placed = classes.select(F.explode("buckets").alias("bucket"), member)
-    centres = placed.groupBy("bucket").agg(F.min("m").alias("c"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    shared = materialise(placed.join(centres, "bucket"))
-
-    def alike(a: str, b: str) -> Column:
-        """Whether sizes and register bits allow the similarity, far beyond chance."""
-        differ = F.bit_count(F.col(f"{a}.near").bitwiseXOR(F.col(f"{b}.near"))) + F.bit_count(F.col(f"{a}.far").bitwiseXOR(F.col(f"{b}.far")))
-        sizes = F.least(f"{a}.size", f"{b}.size") >= F.greatest(f"{a}.size", f"{b}.size") * F.lit(similarity)
-        return sizes & (differ <= F.lit(0.3 * bands * band_rows))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = materialise(pairs.distinct())
-        if pairs.isEmpty():
-            return pairs
-        ends = pairs.select(F.col("a").alias("content")).union(pairs.select(F.col("b").alias("content"))).distinct()
-        wanted = classes.select("content", F.col("doc_id").alias("i"), F.col("print").alias("p")).join(ends, "content", "left_semi")
-        texts = docs.select(F.col(doc_id).alias("i"), F.col(text).alias("text")).withColumn("p", text_print(F.col("text")))
-        sets = materialise(shingle_sets(texts.join(wanted, ["i", "p"]).dropDuplicates(["i", "p"]), words))
-        first = sets.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
-        second = sets.select(F.col("content").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(first, "a").join(second, "b").filter(jaccard("x", "y") >= F.lit(similarity)).select("a", "b")
-
-    to_centre = shared.filter(F.col("m.content") != F.col("c.content")).filter(alike("m", "c"))
-    links = materialise(verified(to_centre.select(F.col("m.content").alias("a"), F.col("c.content").alias("b"))))
+    placed = classes.select(F.explode("buckets").alias("bucket"), "content")
+    full = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = materialise(placed.join(full, "bucket"))
+    known = shared.groupBy("content").agg(F.sum("n").alias("met"))
+    ranked = shared.join(known, "content").groupBy("bucket").agg(F.max(F.struct("met", "content")).alias("c"))
+    met = materialise(
+        shared.join(ranked, "bucket").select("content", F.col("c.content").alias("centre")).filter("content <> centre").distinct()
+    )
+    sets = materialise(shingle_sets(_texts(docs, doc_id, text, classes.join(known, "content", "left_semi")), words))
+
+    def part_of(rows: DataFrame, side: str, parts: DataFrame, name: str) -> DataFrame:
+        found = parts.select(F.col("node").alias("k"), F.col("component").alias(name))
+        return rows.join(found, F.col(side) == F.col("k"), "left").drop("k").withColumn(name, F.coalesce(name, side))
+
+    traits = classes.select("content", "size", "near", "far")
+    to_centre = met.join(traits, "content").join(traits.select([F.col(c).alias(f"{c}2") for c in traits.columns]), F.col("centre") == F.col("content2"))
+    differ = F.bit_count(F.col("near").bitwiseXOR(F.col("near2"))) + F.bit_count(F.col("far").bitwiseXOR(F.col("far2")))
+    alike = (F.least("size", "size2") >= F.greatest("size", "size2") * F.lit(similarity)) & (differ <= F.lit(0.3 * bands * band_rows))
+    near = to_centre.filter(alike).select("content", "centre")
+    near = near.join(sets, "content").join(sets.select(F.col("content").alias("centre"), F.col("shingles").alias("others")), "centre")
+    links = materialise(near.filter(jaccard("shingles", "others") >= F.lit(similarity)).select(F.col("content").alias("a"), F.col("centre").alias("b")))
     parts = connected_components(links, "a", "b")
 
-    def part_of(rows: DataFrame, side: str, name: str) -> DataFrame:
-        known = parts.select(F.col("node").alias("k"), F.col("component").alias(name))
-        return rows.join(known, F.col(f"{side}.content") == F.col("k"), "left").drop("k").withColumn(name, F.coalesce(name, f"{side}.content"))
+    inside = part_of(met, "content", parts, "part")
+    several = inside.groupBy("centre").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    clusters = inside.join(several.filter("x <> y").drop("x", "y"), "centre").withColumn("block", F.pmod(F.xxhash64("content"), "blocks"))
+    paired = clusters.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "centre", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "content", "part"
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        return links_across(table, similarity)
 
-    apart = part_of(part_of(shared, "m", "mp"), "c", "cp")
-    strays = apart.filter("mp <> cp").select("bucket", F.col("m").alias("s"), F.col("mp").alias("sp"), "c")
-    others = part_of(shared, "m", "mp").select("bucket", "m", "mp")
-    missed = strays.join(others, "bucket").filter("sp <> mp").filter(F.col("m.content") != F.col("c.content")).filter(alike("s", "m"))
-    ends = F.least("s.content", "m.content").alias("a"), F.greatest("s.content", "m.content").alias("b")
-    more = materialise(verified(missed.select(*ends)))
+    more = materialise(paired.join(sets, "content").groupBy("centre", "p", "q").applyInArrow(compare, "a binary, b binary"))
     if not more.isEmpty():
         parts = connected_components(links.union(more), "a", "b")
 
-    grouped = part_of(classes.select(F.struct("content").alias("m"), "doc_id", "print"), "m", "part")
+    grouped = part_of(classes.select("content", "doc_id", "print"), "content", parts, "part")
     least = grouped.groupBy("part").agg(F.min(F.struct("doc_id", "print")).alias("first"))
-    named = grouped.join(least, "part").select(F.col("m.content").alias("content"), "first")
+    named = grouped.join(least, "part").select("content", "first")
     found = signed.select("doc_id", "print", "content").join(named, "content", "left")
     alone = F.col("first").isNull()
     return found.select(
