@@ -14,11 +14,11 @@ from pyspark.sql.types import FloatType
 def duration_seconds(ms: Column) -> Column:
     """Milliseconds to whole seconds, exact halves to the even neighbour.
 
-    2500 gives 2, 3500 gives 4, and a null or absent duration gives 0. The
+    2500 gives 2, 3500 gives 4; a null, absent or impossibly long duration gives 0. The
     division is done in decimal so that no binary fraction blurs a half.
     """
     exact = F.coalesce(ms, F.lit(0)).cast("decimal(20,0)") / F.lit(1000)
-    return F.bround(exact, 0).cast("int")
+    return F.coalesce(F.bround(exact, 0).try_cast("int"), F.lit(0))
 
 
 def primary_artist(artists: Column, field: str) -> Column:
@@ -32,22 +32,35 @@ def featured_artists(artists: Column) -> Column:
     return F.coalesce(F.array_join(others, ", "), F.lit(""))
 
 
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+
+
 def parse_played_at(text: Column) -> Column:
     """ISO-8601 text to an instant: optional fraction, 'Z' or a +hh:mm offset.
 
-    Text that names no valid instant ('' or a 30 February) gives null instead
-    of failing the query.
+    Text that names no valid instant ('', a date or a time alone, or a 30
+    February) gives null instead of failing the query.
     """
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether text is a whole JSON object."""
+    return text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
+
+
+def whole_number(text: Column) -> Column:
+    """The whole part of a number given as text; null if it is none or too large."""
+    return text.try_cast("decimal(38,9)").try_cast("bigint")
 
 
 def split_genre_string(genres: Column) -> Column:
-    """Split delimited genre text at each comma and the whitespace after it.
+    """Split delimited genre text at each comma and the Unicode whitespace after it.
 
     Empty tokens, repeats and trailing spaces are kept: 'a, b,c ,,  d,' gives
     'a', 'b', 'c ', '', 'd', ''.
     """
-    return F.split(genres, r",\s*")
+    return F.split(genres, r"(?U),\s*")
 
 
 def hour_of(ts: Column, tz: str | None = None) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spinlog import schemas
 from spinlog.functions import columns as C
 from spinlog.operators import enrich as E
+from spinlog.operators import habits as H
 from spinlog.operators import plays as P
 from spinlog.operators import reports as R
 from spinlog.operators.indexing import index_within
@@ -167,14 +168,14 @@ def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks of the new plays that song_data lacks, from their earliest new play."""
     store = _store(spark, tables_dir)
-    songs = P.new_songs(P.collapse_plays(_new_items(spark, tables_dir)), store.table("song_data"))
+    songs = P.new_songs(_new_items(spark, tables_dir), store.table("song_data"))
     return songs.select(*P.SONG_COLUMNS)
 
 
 def new_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-listed artists of the new songs that artist_data lacks."""
     store = _store(spark, tables_dir)
-    songs = P.new_songs(P.collapse_plays(_new_items(spark, tables_dir)), store.table("song_data"))
+    songs = P.new_songs(_new_items(spark, tables_dir), store.table("song_data"))
     return P.new_artists(songs, store.table("artist_data"))
 
 
@@ -606,6 +607,33 @@ def export_report(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> Dat
     return export_sink.read_report(spark, path, report.schema, fmt)
 
 
+def export_weekday_profile(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> DataFrame:
+    """The day-of-week report written to a timestamped folder and read back."""
+    report = report_plans.weekday_profile(_store(spark, tables_dir))
+    path = export_sink.export_report(report, "data_by_day", new_run_dir(spark, "export"), RUN_TS, fmt)
+    return export_sink.read_report(spark, path, report.schema, fmt)
+
+
+def export_worklists(spark: SparkSession, tables_dir: str, base: str = RECORDING_SEARCH) -> DataFrame:
+    """Both request worklists written to timestamped folders; returns the recording one read back."""
+    out_dir = new_run_dir(spark, "export")
+    requests = lookup_requests(spark, tables_dir, base)
+    path = export_sink.export_report(requests, "recording_requests", out_dir, RUN_TS)
+    export_sink.export_report(feature_requests(spark, tables_dir), "feature_requests", out_dir, RUN_TS)
+    return export_sink.read_report(spark, path, requests.schema)
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's plays grouped into sessions separated by breaks."""
+    (plays,) = _tables(spark, tables_dir, "plays")
+    return H.listening_sessions(plays, gap_minutes)
+
+
+def monthly_recap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's months: plays, listening time, artists, discoveries and top artist."""
+    return H.monthly_recap(*_tables(spark, tables_dir, "plays", "song_data", "artist_data"))
+
+
 def export_wide_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide play table with its row index written to a timestamped folder and read back."""
     store = _store(spark, tables_dir)
@@ -650,7 +678,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_load.run_stream_ingest(
         store,
         tables_dir,
-        _landed(spark, tables_dir, "artist_pages"),
+        lambda: _landed(spark, tables_dir, "artist_pages"),
         checkpoint=f"{store.root}/_checkpoint",
         name_pattern="play_pages.parquet",
     )

@@ -2,23 +2,21 @@
 
 ``row_number()`` over ``partitionBy(group)`` sends every row of a group to
 one task; a listener holding a third of all plays would then be numbered by a
-single core. Here only the key columns are range-partitioned on
-(group, order...), which splits a large group over several partitions at
-sampled boundaries; each (partition, group) slice is numbered locally, and
-shifted by the sizes of the group's slices in earlier partitions.
+single core. Here rows are range-partitioned on (group, order...), which
+splits a large group over several partitions at sampled boundaries; each
+(partition, group) slice is numbered locally, and shifted by the sizes of the
+group's slices in earlier partitions.
 
 The sampled boundaries depend on the order rows arrive in, which can change
-between two evaluations of a shuffled input, so the numbered keys are
+between two evaluations of a shuffled input, so the numbered rows are
 materialised once (a checkpoint in the shared folder) before offsets are
-derived from them; then both sides agree. The slice sizes form a small table
-(at most partitions + groups rows). The numbers are joined back to the rows
-on the key columns.
+derived from them. Only the slice sizes (at most partitions + groups rows) are
+joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,26 +43,14 @@ def index_within(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    ranged = (
-        df.select(*keys)
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-        .withColumn(_PART, F.spark_partition_id())
-    )
-    slice_window = Window.partitionBy(_PART, group)
-    local = materialise(
-        ranged.withColumn(_LOCAL, F.row_number().over(slice_window.orderBy(*order)) - 1).withColumn(
-            _SIZE, F.count(F.lit(1)).over(slice_window)
-        )
-    )
-    sizes = local.select(_PART, group, _SIZE).distinct()
+    keys = [F.col(k).asc_nulls_first() for k in (group, *order)]
+    ranged = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id())
+    slice_order = Window.partitionBy(_PART, group).orderBy(*order)
+    local = materialise(ranged.withColumn(_LOCAL, F.row_number().over(slice_order) - 1))
+    sizes = local.groupBy(_PART, group).agg(F.count(F.lit(1)).alias(_SIZE))
     earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, group, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_BEFORE))
-    numbered = local.join(offsets, [_PART, group]).select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        (F.col(_BEFORE) + F.col(_LOCAL)).cast("long").alias(name),
-    )
-    match = reduce(
-        lambda a, b: a & b, [df[k].eqNullSafe(numbered[f"_key_{i}"]) for i, k in enumerate(keys)]
+    offsets = sizes.select(
+        F.col(_PART).alias("_part"), F.col(group).alias("_group"), F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_BEFORE)
     )
-    return df.join(numbered, match).drop(*[f"_key_{i}" for i in range(len(keys))])
+    shifted = local.join(offsets, (F.col(_PART) == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+    return shifted.select(*df.columns, (F.col(_BEFORE) + F.col(_LOCAL)).cast("long").alias(name))

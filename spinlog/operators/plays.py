@@ -95,11 +95,14 @@ def newer_than_marks(valid: DataFrame, plays: DataFrame) -> DataFrame:
     """Items strictly later than their listener's newest stored play.
 
     Listeners without stored plays keep every item; an item equal to the mark
-    is dropped. Only the marks (one row per listener) meet the items.
+    is dropped. Only the marks (one row per listener) meet the items. Kept
+    items are dealt out by play afterwards, so that a busy listener's are
+    spread over tasks; the join before can then split them as well.
     """
     marks = plays.groupBy("listener_id").agg(F.max("played_ts").alias("_mark"))
     joined = valid.join(marks, "listener_id", "left")
-    return joined.where(F.col("_mark").isNull() | (F.col("played_ts") > F.col("_mark"))).drop("_mark")
+    kept = joined.where(F.col("_mark").isNull() | (F.col("played_ts") > F.col("_mark")))
+    return kept.drop("_mark").repartition(*PLAY_ID)
 
 
 def not_stored(valid: DataFrame, plays: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ SQL_HOMES = {
     "explode_artist_genres": "spinlog.operators",
     "export_report": "spinlog.plans",
     "export_row_index": "spinlog.operators",
-    "export_wide_plays": "spinlog.plans",
     "failed_isrc_rows": "spinlog.operators",
     "feature_candidates": "spinlog.operators",
     "feature_requests": "spinlog.operators",
@@ -82,8 +81,6 @@ SQL_HOMES = {
     "time_parts": "spinlog.operators",
     "top_genre_per_hour": "spinlog.operators",
     "validate_batch": "spinlog.operators",
-    "weekday_profile": "spinlog.plans",
-    "wide_plays": "spinlog.plans",
 }
 
 

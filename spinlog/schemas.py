@@ -147,10 +147,11 @@ LANDED_TABLES: dict[str, T.StructType] = {
 # Name of the field that receives a body's text when it is not a JSON object.
 CORRUPT = "_corrupt"
 
-# Body of a recently-played response: only the fields the loads read.
+# Body of a recently-played response: only the fields the loads read. Numbers
+# are read as text, so that one of an unexpected form costs its own field only.
 PLAY_BODY = (
     "items ARRAY<STRUCT<played_at: STRING, track: STRUCT<id: STRING, name: STRING, "
-    "duration_ms: BIGINT, album: STRUCT<name: STRING, release_date: STRING>, "
+    "duration_ms: STRING, album: STRUCT<name: STRING, release_date: STRING>, "
     "artists: ARRAY<STRUCT<id: STRING, name: STRING>>, external_urls: STRUCT<spotify: STRING>, "
     "external_ids: STRUCT<isrc: STRING>>>>, "
     f"{CORRUPT} STRING"
@@ -164,7 +165,7 @@ RECORDING_BODY = f"recordings ARRAY<STRUCT<id: STRING>>, {CORRUPT} STRING"
 
 # Body of a high-level audio feature response, keyed by classifier name.
 FEATURE_BODY = (
-    "highlevel MAP<STRING, STRUCT<value: STRING, probability: DOUBLE>>, "
+    "highlevel MAP<STRING, STRUCT<value: STRING, probability: STRING>>, "
     f"{CORRUPT} STRING"
 )
 

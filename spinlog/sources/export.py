@@ -9,12 +9,27 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "parquet")
-# How CSV exports write a null, so that it reads back apart from '' (written "").
+# How CSV exports write a null. Text that is this mark, or this mark after more
+# backslashes, gets one more backslash, which reading takes away again.
 CSV_NULL = "\\N"
+# Every field is quoted and quotes are doubled, so text may hold anything.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": CSV_NULL,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _text_columns(schema: T.StructType) -> dict[str, Column]:
+    return {f.name: F.col(f"`{f.name}`") for f in schema.fields if isinstance(f.dataType, T.StringType)}
 
 
 def export_path(out_dir: str, name: str, run_ts: datetime) -> str:
@@ -25,22 +40,22 @@ def export_path(out_dir: str, name: str, run_ts: datetime) -> str:
 def export_report(df: DataFrame, name: str, out_dir: str, run_ts: datetime, fmt: str = "csv") -> str:
     """Write a report under ``out_dir`` (created when absent) and return its folder.
 
-    CSV keeps null and '' apart: null is written as \\N, '' as "".
+    CSV keeps null (written as \\N) and '' apart and every text as it is.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     path = export_path(out_dir, name, run_ts)
-    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""').csv(path)
+        marked = {n: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for n, c in _text_columns(df.schema).items()}
+        df.withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=True, emptyValue="").csv(path)
     else:
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read an exported report back with its schema."""
     if fmt == "csv":
-        reader = spark.read.schema(schema).option("header", True)
-        return reader.option("nullValue", CSV_NULL).option("emptyValue", "").csv(path)
+        found = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, emptyValue="").csv(path)
+        return found.withColumns({n: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for n, c in _text_columns(schema).items()})
     return spark.read.schema(schema).parquet(path)

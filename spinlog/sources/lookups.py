@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog import schemas
+from spinlog.sources.pages import parsed_body
 
 
 def read_recording_lookups(log: DataFrame) -> DataFrame:
@@ -21,10 +22,9 @@ def read_recording_lookups(log: DataFrame) -> DataFrame:
     a JSON object or has no recordings key; an empty array stays empty. A
     line landed twice is read once.
     """
-    doc = F.from_json("body", schemas.RECORDING_BODY, schemas.JSON_OPTIONS)
+    doc = parsed_body(F.col("body"), schemas.RECORDING_BODY)
     parsed = log.select("isrc", "attempt", "status", doc.alias("doc"))
-    ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
-    ids = F.when(ok, F.transform("doc.recordings", lambda r: r["id"]))
+    ids = F.transform("doc.recordings", lambda r: r["id"])
     return parsed.select("isrc", "attempt", "status", ids.alias("recording_ids")).dropDuplicates(
         ["isrc", "attempt"]
     )
@@ -37,11 +37,16 @@ def read_feature_lookups(log: DataFrame) -> DataFrame:
     null when the body is null, not a JSON object or lacks highlevel. Lines
     with a null or empty MBID are skipped, and a line landed twice is read once.
     """
-    doc = F.from_json("body", schemas.FEATURE_BODY, schemas.JSON_OPTIONS)
+    doc = parsed_body(F.col("body"), schemas.FEATURE_BODY)
     parsed = log.where(F.col("mbid").isNotNull() & (F.col("mbid") != "")).select(
         "mbid", "attempt", "status", doc.alias("doc")
     )
-    ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
+    numbered = F.transform_values(
+        "doc.highlevel",
+        lambda _, v: F.when(
+            v.isNotNull(), F.struct(v["value"].alias("value"), v["probability"].try_cast("double").alias("probability"))
+        ),
+    )
     return parsed.select(
-        "mbid", "attempt", "status", F.when(ok, F.col("doc.highlevel")).alias("highlevel")
+        "mbid", "attempt", "status", numbered.alias("highlevel")
     ).dropDuplicates(["mbid", "attempt"])

@@ -14,45 +14,35 @@ from pyspark.sql import functions as F
 
 from spinlog import schemas
 from spinlog.functions import columns as C
-from spinlog.session import spark_context
 
 ITEM_KEY = ["listener_id", "fetched_at", "pos"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than that.
+def parsed_body(body: Column, schema: str) -> Column:
+    """A body parsed by ``schema``; null unless it is a JSON object.
 
-    Landed pages usually arrive as many files and are read in parallel as
-    they are; a few large files would otherwise parse their JSON on a few
-    cores. The round-robin shuffle is added only in that case.
+    A field of an unexpected type is null and leaves the others as they are.
     """
-    sc = spark_context(df.sparkSession)
-    if sc is None:
-        return df
-    cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    doc = F.from_json(body, schema, schemas.JSON_OPTIONS)
+    return F.when(doc[schemas.CORRUPT].isNull() | C.is_json_object(body), doc)
 
 
 def parse_play_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed items: listener_id, fetched_at, parsed, items.
+    """Pages with their parsed items: listener_id, fetched_at, parsed, items, bad_body.
 
     ``parsed`` is false for bodies that are null, truncated or not a JSON
-    object; their ``items`` are null.
+    object; their ``items`` are null and ``bad_body`` keeps their text.
     """
-    doc = F.from_json("body", schemas.PLAY_BODY, schemas.JSON_OPTIONS)
-    ok = F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
-    return (
-        spread(pages)
-        .select("listener_id", "fetched_at", doc.alias("doc"))
-        .select("listener_id", "fetched_at", ok.alias("parsed"), F.when(ok, F.col("doc.items")).alias("items"))
+    docs = pages.select("listener_id", "fetched_at", "body", parsed_body(F.col("body"), schemas.PLAY_BODY).alias("doc"))
+    ok = F.col("doc").isNotNull()
+    return docs.select(
+        "listener_id", "fetched_at", ok.alias("parsed"), F.col("doc.items").alias("items"), F.when(~ok, F.col("body")).alias("bad_body")
     )
 
 
 def unparseable_pages(parsed: DataFrame) -> DataFrame:
-    """Distinct pages whose body does not parse, from :func:`parse_play_pages`."""
-    return parsed.where(~F.col("parsed")).select("listener_id", "fetched_at").distinct()
+    """Distinct pages whose body does not parse, with its text, from :func:`parse_play_pages`."""
+    return parsed.where(~F.col("parsed")).select("listener_id", "fetched_at", F.col("bad_body").alias("body")).distinct()
 
 
 def _track_state(track: Column) -> Column:
@@ -100,8 +90,8 @@ def items_of(parsed: DataFrame) -> DataFrame:
         C.featured_artists(artists).alias("featured_artists"),
         track["album"]["name"].alias("album_name"),
         track["album"]["release_date"].alias("release_date"),
-        track["duration_ms"].alias("duration_ms"),
-        C.duration_seconds(track["duration_ms"]).alias("duration_sec"),
+        C.whole_number(track["duration_ms"]).alias("duration_ms"),
+        C.duration_seconds(C.whole_number(track["duration_ms"])).alias("duration_sec"),
         C.primary_artist(artists, "id").alias("artist_id"),
         track["external_urls"]["spotify"].alias("spotify_url"),
         track["external_ids"]["isrc"].alias("isrc"),
@@ -129,10 +119,7 @@ def parse_artist_pages(artist_pages: DataFrame) -> DataFrame:
     Null entries and entries without an id are skipped; a missing or null
     genres list reads as empty and null genre names are dropped.
     """
-    doc = F.from_json("body", schemas.ARTIST_BODY, schemas.JSON_OPTIONS)
-    parsed = spread(artist_pages).select("fetched_at", doc.alias("doc")).where(
-        F.col("doc").isNotNull() & F.col(f"doc.{schemas.CORRUPT}").isNull()
-    )
+    parsed = artist_pages.select("fetched_at", parsed_body(F.col("body"), schemas.ARTIST_BODY).alias("doc"))
     entries = parsed.select("fetched_at", F.explode("doc.artists").alias("a")).where(
         F.col("a").isNotNull() & F.col("a.id").isNotNull()
     )
