@@ -16,6 +16,7 @@ import json
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spinlog.plans import enrich, ingest, refresh, reports
 from spinlog.session import use_utc
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--format", choices=export.FORMATS, default="csv")
         if name == "ingest":
             p.add_argument("--keep-late", action="store_true", help="backfill: keep late plays never stored")
+            p.add_argument("--since", type=datetime.fromisoformat, help="read only pages fetched from this time on")
         if name == "enrich":
             p.add_argument("--retry-server-errors", action="store_true", help="leave 5xx lookups pending")
         if name == "report":
@@ -58,10 +60,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     landed = getattr(args, "landed", None)
     if args.command == "ingest":
+        pages = [read_landed(spark, landed, name) for name in ("play_pages", "artist_pages")]
+        if args.since:
+            since = F.lit(args.since).cast("timestamp")
+            pages = [p.where(F.col("fetched_at") >= since) for p in pages]
         result = ingest.ingest_plays(
             store,
-            read_landed(spark, landed, "play_pages"),
-            read_landed(spark, landed, "artist_pages"),
+            *pages,
             late_data="keep" if args.keep_late else "drop",
         )
         print(json.dumps(result.counts))

@@ -38,6 +38,8 @@ from spinlog.streaming import ingest as stream_load
 
 AS_OF = datetime(2026, 3, 30, 0, 0, tzinfo=timezone.utc)
 RUN_TS = datetime(2026, 3, 30, 12, 0, tzinfo=timezone.utc)
+# The last load's time in ingest_new_pages, a day before the run.
+SINCE = datetime(2026, 3, 29, 12, 0, tzinfo=timezone.utc)
 # Search address of the recording lookup, ending where the ISRC goes.
 RECORDING_SEARCH = "https://musicbrainz.org/ws/2/recording/?query=isrc:"
 # Address of the audio feature lookup, ending where the recording ID goes.
@@ -542,6 +544,21 @@ def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "drop")
 
 
+def ingest_new_pages(spark: SparkSession, tables_dir: str, since: datetime = SINCE) -> DataFrame:
+    """Two scheduled loads: the pages fetched before ``since``, then only those after.
+
+    Returns the plays either load (1 or 2) appended. The bound prunes the page
+    files, so the second load parses no earlier page.
+    """
+    store = _writable_store(spark, tables_dir, "ingest")
+    bound = F.lit(since).cast("timestamp")
+    loaded = []
+    for load, chosen in ((1, F.col("fetched_at") < bound), (2, F.col("fetched_at") >= bound)):
+        pages = [_landed(spark, tables_dir, name).where(chosen) for name in ("play_pages", "artist_pages")]
+        loaded.append(ingest_plan.ingest_plays(store, *pages).plays.select(F.lit(load).alias("load"), "*"))
+    return loaded[0].unionByName(loaded[1])
+
+
 def ingest_plays_keep_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill load keeping late plays never stored; returns the plays appended."""
     return _ingest(spark, tables_dir, "keep")
