@@ -85,7 +85,7 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         if length < 4:  # a start mark and two letters say too little
             continue
         places, worth = PLACES[length]
-        for numbers in np.array_split(mine := np.flatnonzero(lengths == length), len(mine) // 20_000 + 1):
+        for numbers in np.array_split(mine := np.flatnonzero(lengths == length), len(mine) // 4_000 + 1):
             joined = "".join([words[i] for i in numbers]).encode("utf-32-le")
             codes = LETTER_CODES[np.frombuffer(joined, np.uint32)].reshape(-1, length)
             codes = np.concatenate([codes, np.zeros((len(codes), 1), np.int64)], axis=1)
@@ -180,22 +180,29 @@ def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
 
     Without witnesses the machine calls nothing toxic.
     """
-    pieces = [(x, number) for number, word in enumerate(words) for x in windows(word) if len(x) >= 3]
-    seen: dict[str, list[int]] = {}
-    for piece, number in pieces:
-        counts = seen.setdefault(piece, [0, 0])
-        counts[0] += int(toxic[number])
-        counts[1] += int(clean[number])
-    runs: dict[str, list[int]] = {}
-    for piece, (bad, good) in seen.items():
-        for run in letter_runs(piece):
-            counts = runs.setdefault(run, [0, 0])
-            counts[0] += bad
-            counts[1] += good
+    seen: dict[str, tuple[int, int]] = {}
+    for word, bad, good in zip(words, toxic.tolist(), clean.tolist(), strict=True):
+        for piece in windows(word):
+            if len(piece) >= 3:
+                before = seen.get(piece, (0, 0))
+                seen[piece] = (before[0] + bad, before[1] + good)
     total = max(1, int(toxic.sum() + clean.sum()))
     # How surely chance alone would have put a run into some clean text.
     chance = -np.log(max(int(toxic.sum()), 1) / (total + 1))
-    marks = {run for run, (bad, good) in runs.items() if bad * chance > 12 and good * 50 <= bad}
+    uses: Counter[str] = Counter()
+    for piece, (bad, _) in seen.items():
+        if bad:
+            uses.update(dict.fromkeys(letter_runs(piece), bad))
+    marks = {run: bad for run, bad in uses.items() if bad * chance > 12}
+    uses.clear()
+    for piece, (_, good) in seen.items():
+        if good:
+            for run in marks.keys() & letter_runs(piece):
+                uses[run] += good
+    marks = {run: bad for run, bad in marks.items() if uses[run] * 50 <= bad}
+    # Words of a text with many near copies are rarer than what unrelated toxic texts share.
+    least = 0.03 * max(marks.values(), default=0)
+    marks = {run for run, bad in marks.items() if bad >= least}
     witness = [p for p, (bad, good) in seen.items() if bad and not good and not marks.isdisjoint(letter_runs(p))]
     if not witness:
         return Machine(np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0)
@@ -268,13 +275,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     # Copies would make the rare words of a copied toxic text look like marks.
     first = F.min(F.struct("__id", "__text", "__toxic")).alias("r")
     apart = sample.groupBy(least_shingle("__text").alias("__least")).agg(first).select("r.*")
-    found = word_use(apart, "__text", "__toxic").toArrow()
-    order = np.argsort(np.array(found["word"].to_pylist(), dtype=object)) if len(found) else []
-    found = found.take(pa.array(order, pa.int64()))
-    return train_machine(found["word"].to_pylist(), found["toxic"].to_numpy(), found["clean"].to_numpy())
+    found = word_use(apart, "__text", "__toxic").toArrow().sort_by("word")
+    words, toxic_uses, clean_uses = (found[c] for c in ("word", "toxic", "clean"))
+    del found
+    return train_machine(words.to_pylist(), toxic_uses.to_numpy(), clean_uses.to_numpy())
 
 
-def toxicity(text: Column, machine: Machine, remembered: int = 400_000) -> Column:
+def toxicity(text: Column, machine: Machine, remembered: int = 150_000) -> Column:
     """A score from 0 to 1 for every whole text, higher if it is likelier toxic.
 
     Null, empty and wordless texts get the score of a text without insults.
