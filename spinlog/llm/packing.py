@@ -47,7 +47,7 @@ class Encoder(dict):
     started anew when it holds ``remembered`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 150_000):
         import tiktoken
 
         with open(tokenizer_file, encoding="utf-8") as file:
