@@ -30,7 +30,7 @@ KEPT = 0.999  # share that larger counts keep, so that every context can back of
 END = np.uint64(1)
 SHORT = np.uint64((1 << 48) - 1)
 CHUNK_TOKENS, CHUNK_DOCS = 2_000_000, 60_000
-SLICE_TOKENS = 4_000_000
+SLICE_TOKENS = 3_000_000
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 

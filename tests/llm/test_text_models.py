@@ -66,7 +66,7 @@ def brute_scores(texts, held):
     return [sum(math.log10(given_(h, w)) for h, w in zip([None, *words[:-1]], words, strict=True)) for words in runs]
 
 
-@pytest.mark.parametrize("tokens_of_a_slice", [4_000_000, 300])
+@pytest.mark.parametrize("tokens_of_a_slice", [3_000_000, 300])
 def test_katz_scores_equal_those_of_dictionaries(spark, monkeypatch, tokens_of_a_slice):
     monkeypatch.setattr(katz, "SLICE_TOKENS", tokens_of_a_slice)
     texts = [t for _, t, _ in sentences(150)] + [None, "", "unseen words only", "THE River"]
