@@ -12,12 +12,15 @@ without visiting the landmarks.
 A sentence is as toxic as its worst word, and a text as its worst sentence.
 Labelled texts do not say which of their sentences is toxic, so training looks
 for witnesses: words whose character runs toxic sentences use and clean ones
-avoid. All other words of clean sentences are counterexamples, the hardest of
-them found by scoring them with the machine and training again.
+avoid, and words that too many toxic sentences and no clean ones use for chance
+to explain it, even if clean words share their stem. All words of clean
+sentences are counterexamples, the hardest of them found by scoring them with
+the machine and training again.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -175,6 +178,19 @@ def letter_runs(piece: str) -> set[str]:
     return {piece[at : at + n] for n in (4, 5, 6) for at in range(len(piece) - n + 1)}
 
 
+def fewest_uses(toxic: np.ndarray, clean: np.ndarray, share: float) -> float:
+    """How many toxic texts must use a word that no clean one uses.
+
+    With so many, chance explains at most a twentieth of such words. ``toxic``
+    and ``clean`` count the texts by word, ``share`` is the toxic part of all uses.
+    """
+    alone = np.bincount(toxic[clean == 0], minlength=1)
+    every = np.bincount(toxic + clean, minlength=len(alone))
+    by_chance = (every * share ** np.arange(len(every)))[::-1].cumsum()[::-1][: len(alone)]
+    sure = np.flatnonzero(by_chance[2:] < 0.05 * alone[::-1].cumsum()[::-1][2:])
+    return float(sure[0] + 2) if len(sure) else math.inf
+
+
 def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 256, ridge: float = 0.05) -> Machine:
     """A machine from the numbers of toxic and of clean texts that use each word.
 
@@ -203,7 +219,9 @@ def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
     # Words of a text with many near copies are rarer than what unrelated toxic texts share.
     least = 0.03 * max(marks.values(), default=0)
     marks = {run for run, bad in marks.items() if bad >= least}
-    witness = [p for p, (bad, good) in seen.items() if bad and not good and not marks.isdisjoint(letter_runs(p))]
+    # A word may be an insult though clean words share its stem.
+    least = max(least, fewest_uses(*np.array(list(seen.values()), np.int64).reshape(-1, 2).T, math.exp(-chance)))
+    witness = [p for p, (bad, good) in seen.items() if bad and not good and (bad >= least or not marks.isdisjoint(letter_runs(p)))]
     if not witness:
         return Machine(np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0)
     witness.sort(key=lambda p: (-seen[p][0], p))
@@ -221,7 +239,9 @@ def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
         whiten = vectors[:, kept] / np.sqrt(values[kept])
         points = (kernel([*bad, *hard], basis) @ whiten).astype(np.float32)
         signs = np.repeat([1.0, -1.0], [len(bad), len(hard)])
-        weights, bias = separate(points, signs, np.where(signs > 0, 1.0, 2.0), ridge)
+        # A word costs as much as the texts that use it, clean ones twice.
+        costs = [*(float(seen.get(w, (1, 0))[0]) for w in bad), *(2.0 * seen[w][1] for w in hard)]
+        weights, bias = separate(points, signs, np.array(costs), ridge)
         parts = [(f.ravel(), (v * (whiten @ weights)[n][:, None]).ravel()) for n, f, v in subsequences(basis)]
         features, where = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
         machine = Machine(features, np.bincount(where, np.concatenate([v for _, v in parts])).astype(np.float32), bias)
@@ -230,10 +250,11 @@ def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
         known = set(hard)
         worst = [others[i] for i in np.argsort(-found)[:1500] if found[i] > -0.9]
         new = [w for w in worst if w not in known]
-        if not new:
+        if not new and found.max(initial=-1) < -0.3:
             break
         hard = [*hard, *new]
-        basis = list(dict.fromkeys([*basis, *new[: landmarks // 8]]))
+        landmarked = set(basis)
+        basis = [*basis, *[w for w in worst if w not in landmarked][: landmarks // 8]]
     return machine
 
 

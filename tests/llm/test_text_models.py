@@ -36,6 +36,19 @@ def test_toxicity_learns_insults_and_tolerates_stretched_ones(spark):
     assert [found[n] >= toxicity.TOXIC for n in range(len(tests))] == truth
 
 
+def test_an_insult_may_share_its_stem_with_clean_words():
+    # Made-up insults: clean words hold every run of six letters in them.
+    insults = ["achlichau", "achlichpf", "achlichein"]
+    stems = ["achlich", "achlichap", "achlichpo", "achlicheis", "blichau", "blichpf", "blichein", "chlichei"]
+    plain = sorted({w + end for w in WORDS for end in ("", "s", "ing", "er")})
+    words = [*insults, *stems, *plain]
+    toxic = np.array([12] * len(insults) + [1] * len(stems) + [10] * len(plain))
+    clean = np.array([0] * len(insults) + [5] * len(stems) + [90] * len(plain))
+    score = toxicity.train_machine(words, toxic, clean).scorer()
+    found = 1 / (1 + np.exp(-3 * score(words))) >= toxicity.TOXIC
+    assert found.tolist() == [True] * 3 + [False] * (len(words) - 3)
+
+
 def test_toxicity_without_labels_calls_nothing_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     machine = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
