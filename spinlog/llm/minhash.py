@@ -5,7 +5,9 @@ often it occurs. Its occurrences arrive as a Poisson process at the rate of
 its weight, each at a random register, and every register keeps the shingle
 that arrives first. Two texts agree in a register with the probability Jaccard
 similarity of their weighted shingles. Arrivals are drawn only until all
-registers are filled.
+registers are filled. A text that repeats shingles is signed a second time with
+equal weights, as a passage that only one of two texts repeats would otherwise
+hide how much they share.
 
 Texts that agree in a whole band of registers are compared by the exact
 Jaccard similarity of their distinct shingles. Texts with equal shingles are
@@ -70,7 +72,7 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str, words: int, bands: i
 
     ``print`` hashes the text, ``content`` its set of shingles (null without
     words), ``size`` counts them; ``near`` and ``far`` hold one bit of every
-    register, ``buckets`` one hash per band.
+    register under equal weights, ``buckets`` the distinct hashes of all bands.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_print(F.col(text)).alias("print"))
     registers = bands * band_rows
@@ -91,8 +93,9 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str, words: int, bands: i
                     row = (None, 0, None, None, None)
                 else:
                     distinct, counts = np.unique(found, return_counts=True)
-                    kept = first_arrivals(distinct, 1 + np.log(counts), registers)
-                    buckets = mixed((kept.reshape(bands, band_rows) * factors).sum(axis=1) + numbers)
+                    kept = first_arrivals(distinct, np.ones(len(distinct)), registers)
+                    signed = [kept] if counts.max() == 1 else [kept, first_arrivals(distinct, 1 + np.log(counts), registers)]
+                    buckets = np.unique([mixed((k.reshape(bands, band_rows) * factors).sum(axis=1) + numbers) for k in signed])
                     bit = (kept >> np.uint64(7)) & np.uint64(1)
                     sides = [int((bit[at::2][: len(half)] * half).sum().view(np.int64)) for at in (0, 1)]
                     row = (hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), len(distinct), *sides, buckets.view(np.int64))

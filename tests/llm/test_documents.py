@@ -119,5 +119,14 @@ def test_near_copies_are_grouped_as_by_comparing_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in found)
 
 
+def test_a_passage_repeated_in_one_text_hides_no_near_copy(spark):
+    texts = []
+    for seed in range(12):
+        texts += [prose(seed, 100), " ".join([prose(seed, 100), *[prose(seed + 100, 15)] * 1000])]
+    expected = same_groups(texts)
+    assert expected == [n // 2 * 2 for n in range(24)]
+    assert {r.doc_id: r.group_id for r in minhash.near_duplicates(frame(spark, texts)).collect()} == dict(enumerate(expected))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert minhash.near_duplicates(frame(spark, [])).count() == 0
