@@ -171,8 +171,8 @@ def links_across(table: pa.Table, similarity: float) -> pa.Table:
 def _texts(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> DataFrame:
     """(content, text) of the documents that stand for the ``wanted`` classes."""
     named = docs.select(F.col(doc_id).alias("i"), F.col(text).alias("text")).withColumn("p", text_print(F.col("text")))
-    ids = wanted.select("content", F.col("doc_id").alias("i"), F.col("print").alias("p"))
-    return named.join(ids, ["i", "p"]).dropDuplicates(["i", "p"]).select("content", "text")
+    ids = wanted.select("content", F.col("doc_id").alias("j"), F.col("print").alias("q"))
+    return named.join(ids, F.col("i").eqNullSafe(F.col("j")) & (F.col("p") == F.col("q"))).dropDuplicates(["i", "p"]).select("content", "text")
 
 
 def near_duplicates(
@@ -195,7 +195,8 @@ def near_duplicates(
     probability below one in ten thousand.
     """
     signed = materialise(sign_documents(docs, doc_id, text, words, bands, band_rows))
-    whole = F.struct("doc_id", "print", "size", "near", "far", "buckets")
+    unnamed = F.col("doc_id").isNull().alias("unnamed")  # such rows name a group only if all its rows lack an id
+    whole = F.struct(unnamed, "doc_id", "print", "size", "near", "far", "buckets")
     classes = materialise(signed.filter("content is not null").groupBy("content").agg(F.min(whole).alias("r")).select("content", "r.*"))
     placed = classes.select(F.explode("buckets").alias("bucket"), "content")
     full = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -234,8 +235,8 @@ def near_duplicates(
     if not more.isEmpty():
         parts = connected_components(links.union(more), "a", "b")
 
-    grouped = part_of(classes.select("content", "doc_id", "print"), "content", parts, "part")
-    least = grouped.groupBy("part").agg(F.min(F.struct("doc_id", "print")).alias("first"))
+    grouped = part_of(classes.select("content", "unnamed", "doc_id", "print"), "content", parts, "part")
+    least = grouped.groupBy("part").agg(F.min(F.struct("unnamed", "doc_id", "print")).alias("first"))
     named = grouped.join(least, "part").select("content", "first")
     found = signed.select("doc_id", "print", "content").join(named, "content", "left")
     alone = F.col("first").isNull()
@@ -243,5 +244,5 @@ def near_duplicates(
         "doc_id",
         "print",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("group_id"),
-        (alone | (F.struct("doc_id", "print") == F.col("first"))).alias("kept"),
+        (alone | (F.struct(unnamed, "doc_id", "print") == F.col("first"))).alias("kept"),
     )

@@ -128,5 +128,12 @@ def test_a_passage_repeated_in_one_text_hides_no_near_copy(spark):
     assert {r.doc_id: r.group_id for r in minhash.near_duplicates(frame(spark, texts)).collect()} == dict(enumerate(expected))
 
 
+def test_a_copy_without_id_leaves_its_text_in_the_group(spark):
+    words = prose(1, 100).split()
+    rows = [(None, " ".join(words)), (None, prose(3, 100)), (1, " ".join([*words, "last"])), (2, " ".join([*words, "more"])), (3, " ".join(["some", *words])), (4, prose(2, 100))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.group_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert minhash.near_duplicates(frame(spark, [])).count() == 0
