@@ -12,7 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import bit_sliced, chat, embedding_dedup, html_text, katz, minhash, mixing, packing, sharding, toxicity
+from spinlog.llm import (
+    bit_sliced,
+    chat,
+    embedding_dedup,
+    html_text,
+    katz,
+    minhash,
+    mixing,
+    packing,
+    repeats,
+    resampling,
+    sharding,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,6 +112,53 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of the drawn ones."""
+    found = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+URL_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every page by its URL: by a rule, or by trees that learnt from the rules."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.learn_urls(url_filter.rule_labels(pages, URL_RULES))
+    judged = url_filter.judge_urls(pages, URL_RULES, model)
+    return judged.select("page_id", *[F.col(f"__{name}").alias(name) for name in ("host", "path", "rule", "verdict")])
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Digests of the periodic runs of every document, and its longest run.
+
+    One row per document: doc_id, n_runs, then start, length, period and
+    exponent_milli of the longest run (ties: smallest start, then period; null
+    without runs), runs_sha256 over all runs as lines, and collapsed_sha256.
+    """
+    found = docs.select("doc_id", repeats.periodic_runs(F.col("text")).alias("r")).select("doc_id", "r.runs", "r.collapsed")
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    length, start, period = best["length"], -best["before"], -best["shorter"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def summarise_chats(turns: DataFrame) -> DataFrame:
     """Digests of every conversation, read back from its formatted text.
 

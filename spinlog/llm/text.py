@@ -5,8 +5,12 @@ A word is a run of anything but ASCII white space.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,3 +97,61 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for at in range(size):
         total = (total + words[at : at + count]) * np.uint64(FACTOR)
     return mixed(total + np.uint64(size))
+
+
+# Bytes of words that anything but ASCII white space belongs to.
+NOT_BLANK = ~is_space(np.arange(256, dtype=np.uint8))
+
+
+@dataclass
+class WordTable:
+    """The words of several texts, one after another.
+
+    ``data`` holds each word's bytes and one space; ``starts`` says where each
+    word begins, and where the last one's space ends. ``firsts`` has the number
+    of every text's first word, and the number of all words. ``ids`` are equal
+    for equal words only.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    firsts: np.ndarray
+    ids: np.ndarray
+
+
+def word_table(texts: pa.Array, inside: np.ndarray = NOT_BLANK, folded: np.ndarray | None = None) -> WordTable:
+    """Words of texts without nulls: runs of the bytes that ``inside`` marks.
+
+    ``folded`` says which byte each of the 256 becomes first, as for lower case.
+    """
+    data, ends = bytes_of(texts)
+    if folded is not None:
+        data = folded[data]
+    inside = inside[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[ends] = True
+    before = np.concatenate([[False], inside])
+    after = np.concatenate([inside, [False]])
+    begins = np.flatnonzero(after & (~before | edge))
+    stops = np.flatnonzero(before & (~after | edge))
+    lengths = stops - begins
+    starts = np.zeros(len(begins) + 1, np.int64)
+    np.cumsum(lengths + 1, out=starts[1:])
+    joined = np.full(starts[-1], 32, np.uint8)
+    spaced = np.ones(starts[-1], bool)
+    spaced[starts[1:] - 1] = False
+    joined[spaced] = data[inside]
+    words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(starts), pa.py_buffer(joined)])
+    ids = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return WordTable(joined, starts, np.searchsorted(begins, ends), ids)
+
+
+def text_groups(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive texts, nulls as empty ones, in groups of about ``size`` bytes; a longer text is a group."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield texts[at:stop]
+        at = stop
