@@ -123,6 +123,24 @@ def collapse_plays(items: DataFrame) -> DataFrame:
     return picked.select(*PLAY_ID, "f.*")
 
 
+def collapse_and_check(items: DataFrame) -> DataFrame:
+    """As :func:`collapse_plays`, with conflict: whether :func:`validate_batch` would count the play.
+
+    A play's pages are aggregated first and then the play, both within one
+    shuffle on the play key.
+    """
+    carry = ["played_at", *SONG_COLUMNS, "artist_name"]
+    per_page = items.groupBy(*PLAY_ID, "fetched_at").agg(
+        _first_by(["pos"], carry).alias("f"),
+        F.max("pos").alias("last_pos"),
+        F.min("track_id").alias("lo"),
+        F.max("track_id").alias("hi"),
+    )
+    first = F.min(F.struct("fetched_at", F.col("f.pos").alias("pos"), *[F.col(f"f.{c}").alias(c) for c in carry]))
+    conflict = F.max(F.col("last_pos") > F.col("f.pos")) | (F.min("lo") != F.max("hi"))
+    return per_page.groupBy(*PLAY_ID).agg(first.alias("f"), conflict.alias("conflict")).select(*PLAY_ID, "f.*", "conflict")
+
+
 def plays_rows(collapsed: DataFrame) -> DataFrame:
     """Collapsed plays as stored rows: listener_id, played_at, track_id, played_ts, play_date."""
     return collapsed.select(

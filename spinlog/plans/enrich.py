@@ -2,9 +2,8 @@
 
 Pending ISRCs are those of stored songs that neither the feature table nor a
 failure ledger holds. The two lookup logs are joined to them, decided, and
-turned into three deltas: feature rows, failed ISRCs and invalid MBIDs. All
-three are materialised before the first write; their keys leave the pending
-set, so a rerun after a crash between writes only completes the missing ones.
+turned into three deltas: feature rows, failed ISRCs and invalid MBIDs, which
+one commit adds to the store together.
 """
 
 from __future__ import annotations
@@ -89,8 +88,7 @@ def enrich_recordings(
     instead of being written off. Returns early, writing nothing, when no
     ISRC is pending. ``still_pending`` lists the ISRCs left pending.
     """
-    for name in ENRICH_TABLES:
-        store.create(name)
+    store.create(*ENRICH_TABLES)
     pending = materialise(pending_in(store))
     n_pending = pending.count()
     if n_pending == 0:
@@ -111,13 +109,10 @@ def enrich_recordings(
     feature_rows, failed_rows, invalid_rows = enrichment_deltas(
         store, recording_log, feature_log, run_ts, retry_server_errors, pending, materialise
     )
-    feature_rows = materialise(feature_rows)
-    failed_rows = materialise(failed_rows)
-    invalid_rows = materialise(invalid_rows)
-
-    store.append("invalid_mbids", invalid_rows)
-    store.append("failed_isrcs", failed_rows)
-    store.append("acousticbrainz_data", feature_rows)
+    with store.commit() as change:
+        invalid_rows = change.append("invalid_mbids", invalid_rows)
+        failed_rows = change.append("failed_isrcs", failed_rows)
+        feature_rows = change.append("acousticbrainz_data", feature_rows)
 
     settled = (
         feature_rows.select("isrc")
@@ -127,9 +122,9 @@ def enrich_recordings(
     still = materialise(pending.join(settled, "isrc", "left_anti"))
     counts = {
         "pending_isrcs": n_pending,
-        "features_added": feature_rows.count(),
-        "failed_isrcs_added": failed_rows.count(),
-        "invalid_mbids_added": invalid_rows.count(),
+        "features_added": change.counts["acousticbrainz_data"],
+        "failed_isrcs_added": change.counts["failed_isrcs"],
+        "invalid_mbids_added": change.counts["invalid_mbids"],
         "still_pending": still.count(),
     }
     return EnrichResult(feature_rows, failed_rows, invalid_rows, still, counts)

@@ -88,6 +88,38 @@ STORED_TABLES: dict[str, T.StructType] = {
     "invalid_mbids": INVALID_MBIDS,
 }
 
+# What loads set aside: items without a usable track or time, and bodies that do not parse.
+QUARANTINE_TABLES: dict[str, T.StructType] = {
+    "rejected_items": T.StructType(
+        [
+            T.StructField("listener_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("pos", T.IntegerType()),
+            T.StructField("played_at", T.StringType()),
+            T.StructField("reason", T.StringType()),
+        ]
+    ),
+    "unparseable_pages": T.StructType(
+        [
+            T.StructField("listener_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
+}
+
+# Everything a store can hold.
+ALL_TABLES = STORED_TABLES | QUARANTINE_TABLES
+
+# One line for each folder that a commit adds to a table or takes from it.
+COMMIT = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("added", T.BooleanType()),
+    ]
+)
+
 # Partition columns of the stored tables. plays is by far the largest and is
 # read by time range (marks, reports), so it is laid out by UTC play date.
 PARTITION_COLUMNS: dict[str, list[str]] = {"plays": ["play_date"]}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,3 +57,15 @@ def materialise(df: DataFrame) -> DataFrame:
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """``df`` computed once into a Parquet folder under the checkpoint root, and measures of it.
+
+    Like :func:`materialise`, for wide rows of which later steps read a few
+    columns. ``measures`` are aggregates, taken while the rows are written.
+    """
+    path, seen = new_run_dir(df.sparkSession, purpose), Observation()
+    measured = df.observe(seen, *[value.alias(name) for name, value in measures.items()]) if measures else df
+    measured.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), dict(seen.get) if measures else {}

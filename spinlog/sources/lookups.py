@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog import schemas
-from spinlog.sources.pages import parsed_body
+from spinlog.sources.pages import with_document
 
 
 def read_recording_lookups(log: DataFrame) -> DataFrame:
@@ -22,8 +22,7 @@ def read_recording_lookups(log: DataFrame) -> DataFrame:
     a JSON object or has no recordings key; an empty array stays empty. A
     line landed twice is read once.
     """
-    doc = parsed_body(F.col("body"), schemas.RECORDING_BODY)
-    parsed = log.select("isrc", "attempt", "status", doc.alias("doc"))
+    parsed = with_document(log.select("isrc", "attempt", "status", "body"), schemas.RECORDING_BODY)
     ids = F.transform("doc.recordings", lambda r: r["id"])
     return parsed.select("isrc", "attempt", "status", ids.alias("recording_ids")).dropDuplicates(
         ["isrc", "attempt"]
@@ -37,10 +36,8 @@ def read_feature_lookups(log: DataFrame) -> DataFrame:
     null when the body is null, not a JSON object or lacks highlevel. Lines
     with a null or empty MBID are skipped, and a line landed twice is read once.
     """
-    doc = parsed_body(F.col("body"), schemas.FEATURE_BODY)
-    parsed = log.where(F.col("mbid").isNotNull() & (F.col("mbid") != "")).select(
-        "mbid", "attempt", "status", doc.alias("doc")
-    )
+    named = log.where(F.col("mbid").isNotNull() & (F.col("mbid") != ""))
+    parsed = with_document(named.select("mbid", "attempt", "status", "body"), schemas.FEATURE_BODY)
     numbered = F.transform_values(
         "doc.highlevel",
         lambda _, v: F.when(

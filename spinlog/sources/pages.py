@@ -18,13 +18,16 @@ from spinlog.functions import columns as C
 ITEM_KEY = ["listener_id", "fetched_at", "pos"]
 
 
-def parsed_body(body: Column, schema: str) -> Column:
-    """A body parsed by ``schema``; null unless it is a JSON object.
+def with_document(rows: DataFrame, schema: str) -> DataFrame:
+    """``rows`` with doc: their body parsed by ``schema``, null unless it is a JSON object.
 
     A field of an unexpected type is null and leaves the others as they are.
+    The body is parsed once, into a column of its own; only bodies that the
+    parser finds damaged are looked at again.
     """
-    doc = F.from_json(body, schema, schemas.JSON_OPTIONS)
-    return F.when(doc[schemas.CORRUPT].isNull() | C.is_json_object(body), doc)
+    parsed = rows.withColumn("_parsed", F.from_json("body", schema, schemas.JSON_OPTIONS))
+    whole = F.col("_parsed")[schemas.CORRUPT].isNull() | C.is_json_object(F.col("body"))
+    return parsed.withColumn("doc", F.when(whole, F.col("_parsed"))).drop("_parsed")
 
 
 def parse_play_pages(pages: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def parse_play_pages(pages: DataFrame) -> DataFrame:
     ``parsed`` is false for bodies that are null, truncated or not a JSON
     object; their ``items`` are null and ``bad_body`` keeps their text.
     """
-    docs = pages.select("listener_id", "fetched_at", "body", parsed_body(F.col("body"), schemas.PLAY_BODY).alias("doc"))
+    docs = with_document(pages.select("listener_id", "fetched_at", "body"), schemas.PLAY_BODY)
     ok = F.col("doc").isNotNull()
     return docs.select(
         "listener_id", "fetched_at", ok.alias("parsed"), F.col("doc.items").alias("items"), F.when(~ok, F.col("body")).alias("bad_body")
@@ -71,15 +74,24 @@ def items_of(parsed: DataFrame) -> DataFrame:
     and item-level consumers call :func:`distinct_items` on the narrow
     projection they need, which shuffles far less than de-duplicating bodies.
     """
-    exploded = parsed.where("parsed").select(
-        "listener_id", "fetched_at", F.posexplode("items").alias("pos", "item")
-    )
+    return flat_entries(parsed).where(F.col("pos").isNotNull()).drop("parsed", "bad_body")
+
+
+def flat_entries(parsed: DataFrame) -> DataFrame:
+    """As :func:`items_of`, with parsed and bad_body, and one row without a pos for a page without items.
+
+    Pages without items are left out of the explosion only afterwards: a
+    filter ahead of it would parse every body again.
+    """
+    exploded = parsed.select("listener_id", "fetched_at", "parsed", "bad_body", F.posexplode_outer("items").alias("pos", "item"))
     item = F.col("item")
     track = item["track"]
     artists = track["artists"]
     return exploded.select(
         "listener_id",
         "fetched_at",
+        "parsed",
+        "bad_body",
         F.col("pos").cast("int").alias("pos"),
         item["played_at"].alias("played_at"),
         C.parse_played_at(item["played_at"]).alias("played_ts"),
@@ -119,10 +131,8 @@ def parse_artist_pages(artist_pages: DataFrame) -> DataFrame:
     Null entries and entries without an id are skipped; a missing or null
     genres list reads as empty and null genre names are dropped.
     """
-    parsed = artist_pages.select("fetched_at", parsed_body(F.col("body"), schemas.ARTIST_BODY).alias("doc"))
-    entries = parsed.select("fetched_at", F.explode("doc.artists").alias("a")).where(
-        F.col("a").isNotNull() & F.col("a.id").isNotNull()
-    )
+    parsed = with_document(artist_pages.select("fetched_at", "body"), schemas.ARTIST_BODY)
+    entries = parsed.select("fetched_at", F.explode_outer("doc.artists").alias("a")).where(F.col("a.id").isNotNull())
     genres = F.filter(F.coalesce(F.col("a.genres"), F.array().cast("array<string>")), lambda g: g.isNotNull())
     return entries.select(F.col("a.id").alias("artist_id"), "fetched_at", genres.alias("genres"))
 

@@ -5,14 +5,15 @@ All pages, IDs and lookup responses below are made up for the test.
 """
 
 import json
-from datetime import datetime, timezone
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from spinlog.plans import enrich as enrich_plan
 from spinlog.plans import ingest as ingest_plan
 from spinlog.plans import reports
-from spinlog.sources.tables import TableStore
+from spinlog.sources.tables import TableStore, init_tables
 
 RUN_TS = datetime(2024, 1, 9, 12, 0, tzinfo=timezone.utc)
 
@@ -183,16 +184,26 @@ class _Crash(RuntimeError):
 
 
 class _CrashingStore(TableStore):
-    """A store whose append fails for one table, as if the job died there."""
+    """A store whose write fails for one table, as if the job died there; None: just before the commit."""
 
     def __init__(self, spark, root, fail_on):
         super().__init__(spark, root)
         self.fail_on = fail_on
 
-    def append(self, name, rows):
-        if name == self.fail_on:
-            raise _Crash(name)
-        super().append(name, rows)
+    @contextmanager
+    def commit(self):
+        with super().commit() as change:
+            append = change.append
+
+            def crashing(name, rows):
+                if name == self.fail_on:
+                    raise _Crash(name)
+                return append(name, rows)
+
+            change.append = crashing
+            yield change
+            if self.fail_on is None and change.counts:
+                raise _Crash("commit")
 
 
 def _snapshot(store):
@@ -206,22 +217,55 @@ def _snapshot(store):
     return out
 
 
-@pytest.mark.parametrize("fail_on", ["song_data", "plays", "acousticbrainz_data"])
-def test_rerun_after_a_failed_write_repairs_the_tables(spark, tmp_path, fail_on):
+@pytest.mark.parametrize("fail_on", ["song_data", "plays", "genres", "failed_isrcs", "acousticbrainz_data", None])
+def test_a_failed_run_leaves_nothing_and_a_rerun_after_a_failed_write_repairs_the_tables(spark, tmp_path, fail_on):
     t1 = datetime(2024, 1, 8, 0, 0, tzinfo=timezone.utc)
     t2 = datetime(2024, 1, 8, 12, 0, tzinfo=timezone.utc)
     recordings, features = _log(spark, RECORDINGS, "isrc"), _log(spark, FEATURES, "mbid")
 
-    def run(store):
-        ingest_plan.ingest_plays(store, _pages(spark, BATCH1, t1), _artist_pages(spark, ARTISTS1, t1))
-        ingest_plan.ingest_plays(store, _pages(spark, BATCH2, t2), _artist_pages(spark, ARTISTS2, t2))
-        enrich_plan.enrich_recordings(store, recordings, features, RUN_TS)
-
-    clean = TableStore(spark, str(tmp_path / "clean"))
-    run(clean)
-    root = str(tmp_path / "crashed")
+    steps = [
+        lambda store: ingest_plan.ingest_plays(store, _pages(spark, BATCH1, t1), _artist_pages(spark, ARTISTS1, t1)),
+        lambda store: ingest_plan.ingest_plays(store, _pages(spark, BATCH2, t2), _artist_pages(spark, ARTISTS2, t2)),
+        lambda store: enrich_plan.enrich_recordings(store, recordings, features, RUN_TS),
+    ]
+    clean, root = TableStore(spark, str(tmp_path / "clean")), str(tmp_path / "crashed")
+    init_tables(TableStore(spark, root))
     with pytest.raises(_Crash):
-        run(_CrashingStore(spark, root, fail_on))
+        for step in steps:
+            before = _snapshot(TableStore(spark, root))
+            step(_CrashingStore(spark, root, fail_on))
     repaired = TableStore(spark, root)
-    run(repaired)
+    assert _snapshot(repaired) == before
+    for step in steps:
+        step(clean)
+        step(repaired)
     assert _snapshot(repaired) == _snapshot(clean)
+
+
+def test_unusable_items_are_set_aside_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    t1 = datetime(2024, 1, 8, 0, 0, tzinfo=timezone.utc)
+    bad = {"played_at": "2024-01-07T20:00:00Z", "track": {"id": None, "name": "local file"}}
+    for hours in (0, 1, 2):
+        good = [{"played_at": f"2024-01-07T2{h}:30:00Z", "track": _track("x", "X")} for h in range(hours + 1)]
+        rows = [(1, t1 + timedelta(hours=h), json.dumps({"items": [*good, bad][::-1]})) for h in range(hours + 1)]
+        pages = spark.createDataFrame([*rows, (2, t1, '{"items": [')], "listener_id bigint, fetched_at timestamp, body string")
+        result = ingest_plan.ingest_plays(store, pages, _artist_pages(spark, {"artists": []}, t1))
+        assert result.counts["new_plays"] == 1 and result.counts["unparseable_pages"] == 1
+    assert store.table("rejected_items").count() == 3
+    assert store.table("unparseable_pages").count() == 1
+
+
+def test_replaced_rows_vanish_and_others_commits_are_seen_after_a_refresh(spark, tmp_path):
+    snapshot = tmp_path / "given"
+    spark.createDataFrame([("a", "rock")], "artist_id string, genre string").write.parquet(str(snapshot / "genres.parquet"))
+    store, other = (TableStore(spark, str(tmp_path / "own"), str(snapshot)) for _ in range(2))
+    assert other.table("genres").count() == 1
+    store.append("genres", spark.createDataFrame([("b", "pop")], "artist_id string, genre string"))
+    with store.commit() as change:
+        kept = change.replace("genres", store.table("genres").where("genre = 'pop'"))
+        assert kept.count() == 1 and store.table("genres").count() == 2
+    assert [tuple(r) for r in store.table("genres").collect()] == [("b", "pop")]
+    assert other.table("genres").count() == 1
+    other.refresh()
+    assert [tuple(r) for r in other.table("genres").collect()] == [("b", "pop")]
