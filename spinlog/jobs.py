@@ -25,7 +25,9 @@ from spinlog.operators.indexing import index_within
 from spinlog.operators.quality import check_constraints as constraint_violations
 from spinlog.plans import enrich as enrich_plan
 from spinlog.plans import ingest as ingest_plan
+from spinlog.plans import publish as publish_plan
 from spinlog.plans import refresh as refresh_plan
+from spinlog.plans import repair as repair_plan
 from spinlog.plans import reports as report_plans
 from spinlog.session import materialise, new_run_dir, use_utc
 from spinlog.sources import export as export_sink
@@ -586,6 +588,24 @@ def enrich_recordings_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _enrich(spark, tables_dir, True)
 
 
+def repair_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated plays removed, missing songs and artists recovered from the landed pages; lists the missing ones."""
+    store = _writable_store(spark, tables_dir, "repair")
+    return repair_plan.repair_tables(store, *[_landed(spark, tables_dir, name) for name in ("play_pages", "artist_pages")])
+
+
+def recover_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audio features stored for recordings that were written off and have an answer since."""
+    store = _writable_store(spark, tables_dir, "recover")
+    return repair_plan.recover_failures(store, *[_landed(spark, tables_dir, name) for name in ("recording_lookups", "feature_lookups")])
+
+
+def publish_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables and both reports published to a database; rows published and held back."""
+    url = jdbc.embedded_derby_url(new_run_dir(spark, "jdbc"))
+    return publish_plan.publish_database(_store(spark, tables_dir), url)
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one ingest run followed by one enrichment run."""
     store = _writable_store(spark, tables_dir, "counts")

@@ -55,6 +55,14 @@ def _first_by(order: list[str], carry: list[str]) -> Column:
     return F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
 
 
+def one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One of the rows that share ``keys``: the one whose other columns sort first."""
+    others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.distinct()
+    return rows.groupBy(*keys).agg(F.min(F.struct(*others)).alias("f")).select(*keys, "f.*").select(*rows.columns)
+
+
 def flatten_plays(items: DataFrame) -> DataFrame:
     """Items with a usable track ID as the eleven play, song and artist columns (plus keys)."""
     return distinct_items(items.where(F.col("reject").isNull()).select(*FLAT_COLUMNS))

@@ -31,7 +31,6 @@ SQL_HOMES = {
     "filter_has_genre": "spinlog.operators",
     "filter_lookback": "spinlog.operators",
     "filter_new_plays": "spinlog.operators",
-    "filter_scorable": "spinlog.operators",
     "first_per_key": "spinlog.operators",
     "flatten_features": "spinlog.operators",
     "flatten_plays": "spinlog.operators",
@@ -58,7 +57,6 @@ SQL_HOMES = {
     "new_genres": "spinlog.operators",
     "new_songs": "spinlog.operators",
     "normalize_batch": "spinlog.operators",
-    "order_report": "spinlog.operators",
     "parse_played_at": "spinlog.operators",
     "pending_isrcs": "spinlog.operators",
     "primary_artist": "spinlog.operators",
@@ -66,6 +64,8 @@ SQL_HOMES = {
     "read_feature_lookups": "spinlog.sources",
     "read_play_pages": "spinlog.operators",
     "read_recording_lookups": "spinlog.sources",
+    "recover_failures": "spinlog.plans",
+    "repair_tables": "spinlog.plans",
     "reject_missing_track": "spinlog.operators",
     "resolve_recordings": "spinlog.operators",
     "round_score": "spinlog.operators",
