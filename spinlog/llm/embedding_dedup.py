@@ -1,8 +1,8 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosines.
 
 Centroids are learnt from a bounded sample. A vector lives in the cell of its
-nearest centroid and visits those whose centroids are almost as near, so that
-close vectors on two sides of a border still meet. Within a cell, residents
+nearest centroid and visits those whose border is near enough for a linked
+vector to lie beyond it, so that no link is lost. Within a cell, residents
 are compared with residents and visitors in blocks of bounded size; a cell
 that holds most of the vectors is many blocks, and so many tasks. Equal
 vectors are one throughout and counted by their number.
@@ -38,12 +38,20 @@ def spherical_k_means(points: np.ndarray, cells: int, steps: int = 8) -> np.ndar
     return centroids
 
 
-def visited(near: np.ndarray, margin: float) -> np.ndarray:
-    """Which cells each vector lives in or visits, by its cosines with the centroids."""
-    return near >= near.max(axis=1, keepdims=True) - margin
+def visited(units: np.ndarray, centroids: np.ndarray, similarity: float) -> np.ndarray:
+    """Which cells each unit vector lives in or visits.
+
+    Two linked vectors differ by at most sqrt(2 - 2 * similarity). If they live
+    in different cells, one of them is at most half of that away from the border
+    between the two centroids, and so visits the other's cell.
+    """
+    near = units @ centroids.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
+    return near.max(axis=1, keepdims=True) - near <= math.sqrt(max(2 - 2 * similarity, 0)) / 2 * apart[home] + 1e-9
 
 
-def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell: int, centroids: np.ndarray, similarity: float, margin: float) -> np.ndarray:
+def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell: int, centroids: np.ndarray, similarity: float) -> np.ndarray:
     """Which vectors of one pair of blocks are linked and not counted in another cell.
 
     Two residents meet here alone. A resident and a visitor are counted here
@@ -54,7 +62,7 @@ def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell:
     if blocks.min() != blocks.max():
         links &= blocks[:, None] != blocks[None, :]
     here = home == cell
-    visits = visited(units @ centroids.T, margin)[:, home] if not here.all() else None
+    visits = visited(units, centroids, similarity)[:, home] if not here.all() else None
     if visits is not None:
         once = here[:, None] & ~here[None, :] & ~(visits & (home < cell)[None, :])
         links &= (here[:, None] & here[None, :]) | once | once.T
@@ -73,7 +81,7 @@ def spanning_labels(links: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_vectors(
-    rows: DataFrame, key: str, vector: str, group: str, similarity: float = 0.93, margin: float = 0.15
+    rows: DataFrame, key: str, vector: str, group: str, similarity: float = 0.93
 ) -> DataFrame:
     """One row per vector: the key, n_links, component_id, kept.
 
@@ -82,8 +90,7 @@ def near_duplicate_vectors(
     linked directly, ``component_id`` is the least key reachable and the
     vector with that key is ``kept``. Vectors that are null, empty or zero, that
     hold null or non-finite components, or whose group is null link with
-    nothing. A pair is missed if neither vector is within ``margin`` of the
-    other's cell; a larger margin compares more.
+    nothing. Shorter vectors count as filled up with zeros.
     """
     base = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), F.col(vector).cast("array<double>").alias("v"))
     sound = F.col("group").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < F.lit(math.inf))), F.lit(False))
@@ -91,15 +98,14 @@ def near_duplicate_vectors(
     classes = materialise(
         base.filter(usable).groupBy("group", "v").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
-    total = classes.count()
+    total, width = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
     cells = max(1, round(math.sqrt(total) / 16))
     sample = classes.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE_ROWS).toArrow()["v"].to_pylist()
-    width = max(map(len, sample), default=1)
 
     def unit(vectors: list) -> np.ndarray:
         points = np.zeros((len(vectors), width))
         for number, v in enumerate(vectors):
-            points[number, : len(v)] = v[:width]
+            points[number, : len(v)] = v
         points /= np.maximum(np.abs(points).max(axis=1, keepdims=True), 1e-300)  # so that squares neither vanish nor overflow
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
 
@@ -111,7 +117,7 @@ def near_duplicate_vectors(
                 part = batch.slice(at, 4096)
                 units = unit(part.column("v").to_pylist())
                 near = units @ centroids.T
-                who, cell = np.nonzero(visited(near, margin))
+                who, cell = np.nonzero(visited(units, centroids, similarity))
                 columns = [part.column(n).take(pa.array(who)) for n in ("group", "node", "copies")]
                 homes = pa.array(near.argmax(axis=1)[who], pa.int32())
                 data = pa.array([units[i].tobytes() for i in who], pa.binary())
@@ -131,7 +137,7 @@ def near_duplicate_vectors(
     def compare(table: pa.Table) -> pa.Table:
         units = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(len(table), -1)
         home, blocks, cell = table["home"].to_numpy(), table["block"].to_numpy(), table["cell"][0].as_py()
-        links = linked_pairs(units, home, blocks, cell, centroids, similarity, margin)
+        links = linked_pairs(units, home, blocks, cell, centroids, similarity)
         counts = links @ table["copies"].to_numpy()
         first = spanning_labels(links)
         found = np.flatnonzero(counts)

@@ -22,11 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Elements within a line of text, formulas included.
 INLINE = frozenset(
+    "math mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup mover munder munderover mstyle mspace mpadded semantics "
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style template noscript head title svg math iframe object textarea select".split())
+# Elements whose text no reader sees as text of the page.
+UNSEEN = frozenset("script style template title annotation textarea select".split())
+# Elements that a head may hold; any other one ends it.
+IN_HEAD = frozenset("html head base link meta noscript script style template title".split())
 # An opening tag ends open elements of these kinds, up to the nearest of the second kinds.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -85,6 +90,8 @@ class Blocks(HTMLParser):
             self.flush()
             if tag == "body":  # it ends whatever the head left open
                 self._end(0)
+            elif self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+                self._end(len(self.open) - 1)
             kinds, until = ENDS.get(tag, ({"p"}, {"button", "td", "th", "li", "div", "article", "section", "blockquote"}))
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] in kinds:
@@ -187,7 +194,7 @@ TALK = ['<section class="comments">', '<div id="comments">', '<section id="respo
 
 def laid_out(texts: list[str], choice: random.Random) -> tuple[list[Block], list[bool]]:
     """A labelled page: some ``texts`` as its article, others around and inside it."""
-    mark = ""
+    mark = "\ue000"
     pick = lambda low, high: " ".join(choice.choice(texts).split()[: choice.randint(low, high)]) or "x"
     close = lambda opening: f"</{opening[1:].split()[0].rstrip('>')}>" if opening else ""
 
@@ -229,8 +236,8 @@ def laid_out(texts: list[str], choice: random.Random) -> tuple[list[Block], list
 
 
 def learn_layouts(pages: DataFrame, html: str = "html", most_pages: int = 200, layouts: int = 1500) -> ChainModel:
-    """A model from labelled layouts of the texts of at most ``most_pages`` pages, picked by a hash."""
-    sample = pages.select(F.substring(html, 1, 20_000).alias("h")).filter("length(h) > 0").orderBy(F.xxhash64("h")).limit(most_pages)
+    """A model from labelled layouts of the texts of at most ``most_pages`` whole pages, picked by a hash."""
+    sample = pages.select(F.col(html).alias("h")).filter("length(h) > 0").orderBy(F.xxhash64("h")).limit(most_pages)
     texts = [b.text for row in sample.toArrow()["h"].to_pylist() for b in Blocks().read(row) if b.text.count(" ") >= 5]
     choice = random.Random(11)
     return train_chain([laid_out(texts or ["some words of a short page"], choice) for _ in range(layouts)])

@@ -42,8 +42,8 @@ class Encoder(dict):
     """Token ids of texts as little-endian 32-bit bytes, by a tokenizers file.
 
     The file's byte-level BPE vocabulary is run by tiktoken, whose ids are the
-    same and which is several times faster. Special tokens inside a text are
-    ordinary text. The entries are the ids of words after a space; the table is
+    same and which is several times faster. Special tokens inside a text get
+    their own ids, as the file says. The entries are the ids of words after a space; the table is
     started anew when it holds ``remembered`` of them.
     """
 
@@ -52,10 +52,10 @@ class Encoder(dict):
 
         with open(tokenizer_file, encoding="utf-8") as file:
             model = json.load(file)
-        special = {x["content"] for x in model["added_tokens"]}
+        self.special = {x["content"]: x["id"] for x in model["added_tokens"]}
         spelled = byte_characters()
-        ranks = {bytes(map(spelled.__getitem__, t)): n for t, n in model["model"]["vocab"].items() if t not in special}
-        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(map(spelled.__getitem__, t)): n for t, n in model["model"]["vocab"].items() if t not in self.special}
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.remembered = remembered
 
     def _ids(self, text: str) -> bytes:
@@ -66,6 +66,8 @@ class Encoder(dict):
         return found
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if WIDE_GAP.search(text):
             return self._ids(text)
         if len(self) > self.remembered:

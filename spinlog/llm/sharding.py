@@ -55,13 +55,13 @@ def assign_shards(rows: DataFrame, key: str, weights: dict[int, float], shard: s
         part, F.pmod(F.hash(F.col(key)), F.lit(slices))
     )
     # One row per shard and slice: a few per hundred thousand records.
-    before = Window.partitionBy("s").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("__shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        placed.groupBy(F.col(shard).alias("s"), F.col(part).alias("p"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("s", "p", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+        placed.groupBy(F.col(shard).alias("__shard"), F.col(part).alias("__part"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select("__shard", "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
     )
     within = Window.partitionBy(shard, part).orderBy(F.col(key))
     numbered = placed.withColumn(slot, F.row_number().over(within).cast("long") - 1)
-    joined = numbered.join(starts, (F.col(shard) == F.col("s")) & (F.col(part) == F.col("p")))
-    return joined.select(*rows.columns, shard, (F.col(slot) + F.col("start")).alias(slot))
+    joined = numbered.join(starts, (F.col(shard) == F.col("__shard")) & (F.col(part) == F.col("__part")))
+    return joined.select(*rows.columns, shard, (F.col(slot) + F.col("__start")).alias(slot))

@@ -36,6 +36,8 @@ def test_a_new_shard_takes_records_only_into_itself(spark):
 
 
 def test_shards_of_an_empty_table_and_bad_weights(spark):
+    named = spark.range(9).select("id", *[F.lit(1).alias(c) for c in ("s", "p", "n", "start")])
+    assert sharding.assign_shards(named, "id", {0: 1.0}).count() == 9
     assert sharding.assign_shards(spark.range(0), "id", {0: 1.0}).count() == 0
     with pytest.raises(ValueError):
         sharding.rendezvous_shard(F.col("id"), {0: 0.0})
@@ -67,11 +69,10 @@ def test_a_mix_comes_near_its_targets(spark):
 def test_packed_pieces_are_the_tokens_of_their_documents(spark, tokenizer_file):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "two  spaces", "tab\there <|endoftext|>", " lead\n\n x ", *(prose(n, 3 * n + 1) for n in range(40))]
+    texts = [None, "", "two  spaces", "tab\there <|endoftext|>", "<|endoftext|><|endoftext|> a  <|endoftext|>b", " lead\n\n x ", *(prose(n, 3 * n + 1) for n in range(40))]
     docs = frame(spark, texts).repartition(2)
     rows = packing.pack_documents(docs, lambda: packing.encoder_of(tokenizer_file), length=64, most_open=4).collect()
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)

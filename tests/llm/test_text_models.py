@@ -122,11 +122,16 @@ PAGE = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></hea
 
 def test_main_text_of_a_page(spark):
     texts = [" ".join(t.split()) for _, t, _ in sentences(80)]
-    pages = [PAGE, None, "", "<p>only", "<article><p>" + " ".join(WORDS) + "</p></article>" * 2]
+    line = " ".join(WORDS)
+    formula = f"<article><p>{line} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> {line}.</p></article>"
+    unclosed = f"<!doctype html><head><title>t</title><article><p>{line}.</p></article>"
+    pages = [PAGE, None, "", "<p>only", "<article><p>" + line + "</p></article>" * 2, formula, unclosed]
     training = [f"<article>{''.join(f'<p>{t}.</p>' for t in texts)}</article>"]
     model = html_text.learn_layouts(spark.createDataFrame([(p,) for p in training], "html string"))
     frame = spark.createDataFrame(list(enumerate(pages)), "n long, html string")
     found = {r.n: r.t for r in frame.select("n", html_text.main_text(F.col("html"), model).alias("t")).collect()}
     assert found[0] == "Title & subtitle\nFirst paragraph, over lines.\nSecond é paragraph of the article, with a few more words in it."
     assert found[1] == found[2] == ""
-    assert found[4] == " ".join(WORDS)
+    assert found[4] == line
+    assert found[5] == f"{line} x=2 {line}."
+    assert found[6] == f"{line}."

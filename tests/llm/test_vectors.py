@@ -40,7 +40,7 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block_rows)
     rows = vectors()
     frame = spark.createDataFrame(rows, ROWS)
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(frame, "vec_id", "embedding", "label", margin=2.0).collect()}
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(frame, "vec_id", "embedding", "label").collect()}
     assert len(found) == len(rows)
     unit = {n: (np.array(v) / np.linalg.norm(v), g) for n, v, g in rows if v and None not in v and np.isfinite(v).all() and any(v) and g is not None}
     links = {n: [m for m, (w, h) in unit.items() if m != n and g == h and v @ w >= 0.93] for n, (v, g) in unit.items()}
@@ -54,6 +54,18 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
         assert (r.n_links, r.component_id, r.kept) == (len(links.get(n, [])), least[n], least[n] == n)
 
 
+@pytest.mark.parametrize("lengths", [(2,), (2, 3, 5)])
+def test_no_link_is_lost_at_the_borders_of_cells(spark, lengths):
+    draw = np.random.default_rng(8)
+    points = [draw.normal(size=lengths[n % len(lengths)]).round(3) for n in range(3000)]
+    frame = spark.createDataFrame([(n, p.tolist(), 0) for n, p in enumerate(points)], ROWS)
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(frame, "vec_id", "embedding", "label").collect()}
+    filled = np.zeros((len(points), max(lengths)))
+    for n, p in enumerate(points):
+        filled[n, : len(p)] = p / np.linalg.norm(p)
+    assert found == dict(enumerate(((filled @ filled.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([], ROWS)
     assert embedding_dedup.near_duplicate_vectors(frame, "vec_id", "embedding", "label").count() == 0
