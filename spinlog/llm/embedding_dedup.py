@@ -2,7 +2,7 @@
 
 Centroids are learnt from a bounded sample. A vector lives in the cell of its
 nearest centroid and visits those whose border is near enough for a linked
-vector to lie beyond it, so that no link is lost. Within a cell, residents
+vector to lie beyond it. Within a cell, residents
 are compared with residents and visitors in blocks of bounded size; a cell
 that holds most of the vectors is many blocks, and so many tasks. Equal
 vectors are one throughout and counted by their number.
@@ -38,20 +38,29 @@ def spherical_k_means(points: np.ndarray, cells: int, steps: int = 8) -> np.ndar
     return centroids
 
 
-def visited(units: np.ndarray, centroids: np.ndarray, similarity: float) -> np.ndarray:
-    """Which cells each unit vector lives in or visits.
+def border_reach(sample: np.ndarray, similarity: float) -> float:
+    """How near to a border a vector must be to visit the cell beyond it.
 
-    Two linked vectors differ by at most sqrt(2 - 2 * similarity). If they live
-    in different cells, one of them is at most half of that away from the border
-    between the two centroids, and so visits the other's cell.
+    Two linked vectors differ by at most sqrt(2 - 2 * similarity), so one of
+    them is within half of that of any border between them. Where vectors
+    spread over many dimensions, a difference has only a small part along the
+    line between two centroids: 3.5 standard deviations of it are enough then,
+    and the cells visited stay few. Up to 12 dimensions nothing is taken off.
     """
+    spread = sample.T @ sample
+    dimensions = np.trace(spread) ** 2 / max((spread**2).sum(), 1e-300)
+    return math.sqrt(max(2 - 2 * similarity, 0)) / 2 * min(1.0, 3.5 / math.sqrt(max(dimensions, 1.0)))
+
+
+def visited(units: np.ndarray, centroids: np.ndarray, reach: float) -> np.ndarray:
+    """Which cells each unit vector lives in or visits."""
     near = units @ centroids.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
-    return near.max(axis=1, keepdims=True) - near <= math.sqrt(max(2 - 2 * similarity, 0)) / 2 * apart[home] + 1e-9
+    return near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-9
 
 
-def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell: int, centroids: np.ndarray, similarity: float) -> np.ndarray:
+def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell: int, centroids: np.ndarray, similarity: float, reach: float) -> np.ndarray:
     """Which vectors of one pair of blocks are linked and not counted in another cell.
 
     Two residents meet here alone. A resident and a visitor are counted here
@@ -62,7 +71,7 @@ def linked_pairs(units: np.ndarray, home: np.ndarray, blocks: np.ndarray, cell:
     if blocks.min() != blocks.max():
         links &= blocks[:, None] != blocks[None, :]
     here = home == cell
-    visits = visited(units, centroids, similarity)[:, home] if not here.all() else None
+    visits = visited(units, centroids, reach)[:, home] if not here.all() else None
     if visits is not None:
         once = here[:, None] & ~here[None, :] & ~(visits & (home < cell)[None, :])
         links &= (here[:, None] & here[None, :]) | once | once.T
@@ -90,7 +99,9 @@ def near_duplicate_vectors(
     linked directly, ``component_id`` is the least key reachable and the
     vector with that key is ``kept``. Vectors that are null, empty or zero, that
     hold null or non-finite components, or whose group is null link with
-    nothing. Shorter vectors count as filled up with zeros.
+    nothing. Shorter vectors count as filled up with zeros. Links between cells
+    are complete for vectors that spread over up to 12 dimensions; beyond that,
+    fewer than one in a thousand of those across a border can be missed.
     """
     base = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), F.col(vector).cast("array<double>").alias("v"))
     sound = F.col("group").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < F.lit(math.inf))), F.lit(False))
@@ -109,7 +120,9 @@ def near_duplicate_vectors(
         points /= np.maximum(np.abs(points).max(axis=1, keepdims=True), 1e-300)  # so that squares neither vanish nor overflow
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
 
-    centroids = spherical_k_means(unit(sample), cells) if sample else np.zeros((0, width))
+    points = unit(sample)
+    centroids = spherical_k_means(points, cells) if sample else points
+    reach = border_reach(points, similarity)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +130,7 @@ def near_duplicate_vectors(
                 part = batch.slice(at, 4096)
                 units = unit(part.column("v").to_pylist())
                 near = units @ centroids.T
-                who, cell = np.nonzero(visited(units, centroids, similarity))
+                who, cell = np.nonzero(visited(units, centroids, reach))
                 columns = [part.column(n).take(pa.array(who)) for n in ("group", "node", "copies")]
                 homes = pa.array(near.argmax(axis=1)[who], pa.int32())
                 data = pa.array([units[i].tobytes() for i in who], pa.binary())
@@ -137,7 +150,7 @@ def near_duplicate_vectors(
     def compare(table: pa.Table) -> pa.Table:
         units = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(len(table), -1)
         home, blocks, cell = table["home"].to_numpy(), table["block"].to_numpy(), table["cell"][0].as_py()
-        links = linked_pairs(units, home, blocks, cell, centroids, similarity)
+        links = linked_pairs(units, home, blocks, cell, centroids, similarity, reach)
         counts = links @ table["copies"].to_numpy()
         first = spanning_labels(links)
         found = np.flatnonzero(counts)
