@@ -5,7 +5,7 @@
 
 or the same arguments after ``spark-submit --py-files spinlog.zip spinlog/__main__.py``.
 
-Subcommands: init, ingest, enrich, report, refresh. The session must name a
+Subcommands: init, ingest, enrich, report, refresh, repair, publish. The session must name a
 shared checkpoint folder (spark.checkpoint.dir).
 """
 
@@ -15,10 +15,10 @@ import argparse
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.plans import enrich, ingest, refresh, reports
+from spinlog.plans import enrich, ingest, publish, refresh, repair, reports
 from spinlog.session import use_utc
 from spinlog.sources import export
 from spinlog.sources.tables import TableStore, init_tables, read_landed
@@ -27,16 +27,19 @@ from spinlog.sources.tables import TableStore, init_tables, read_landed
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spinlog", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("init", "ingest", "enrich", "report", "refresh"):
+    for name in ("init", "ingest", "enrich", "report", "refresh", "repair", "publish"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="root folder of the stored tables")
-        if name in ("ingest", "enrich", "refresh"):
+        if name in ("ingest", "enrich", "refresh", "repair"):
             p.add_argument("--landed", required=True, help="folder of the landed <name>.parquet responses")
+        if name == "publish":
+            p.add_argument("--url", required=True, help="JDBC URL of the database, with user and password")
         if name in ("report", "refresh"):
             p.add_argument("--exports", required=True, help="folder that receives the report folders")
             p.add_argument("--format", choices=export.FORMATS, default="csv")
         if name == "ingest":
             p.add_argument("--keep-late", action="store_true", help="backfill: keep late plays never stored")
+        if name in ("ingest", "refresh"):
             p.add_argument("--since", type=datetime.fromisoformat, help="read only pages fetched from this time on")
         if name == "enrich":
             p.add_argument("--retry-server-errors", action="store_true", help="leave 5xx lookups pending")
@@ -49,6 +52,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _pages(spark: SparkSession, landed: str, since: datetime | None) -> list[DataFrame]:
+    """The landed play and artist pages, or those fetched from a time on."""
+    pages = [read_landed(spark, landed, name) for name in ("play_pages", "artist_pages")]
+    return [p.where(F.col("fetched_at") >= F.lit(since).cast("timestamp")) for p in pages] if since else pages
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"spinlog-{args.command}").getOrCreate()
@@ -60,13 +69,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     landed = getattr(args, "landed", None)
     if args.command == "ingest":
-        pages = [read_landed(spark, landed, name) for name in ("play_pages", "artist_pages")]
-        if args.since:
-            since = F.lit(args.since).cast("timestamp")
-            pages = [p.where(F.col("fetched_at") >= since) for p in pages]
         result = ingest.ingest_plays(
             store,
-            *pages,
+            *_pages(spark, landed, args.since),
             late_data="keep" if args.keep_late else "drop",
         )
         print(json.dumps(result.counts))
@@ -88,8 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         result = refresh.refresh_and_export(
             store,
-            None if args.skip_ingest else read_landed(spark, landed, "play_pages"),
-            None if args.skip_ingest else read_landed(spark, landed, "artist_pages"),
+            *((None, None) if args.skip_ingest else _pages(spark, landed, args.since)),
             None if args.skip_enrich else read_landed(spark, landed, "recording_lookups"),
             None if args.skip_enrich else read_landed(spark, landed, "feature_lookups"),
             run_ts,
@@ -97,6 +101,12 @@ def main(argv: list[str] | None = None) -> None:
             args.format,
         )
         print(json.dumps({"exports": result.exports, "counts": result.counts}))
+    elif args.command == "repair":
+        repair.repair_tables(store, *_pages(spark, landed, None)).groupBy("kind", "outcome").count().show()
+        logs = [read_landed(spark, landed, name) for name in ("recording_lookups", "feature_lookups")]
+        print(json.dumps({"recovered_features": repair.recover_failures(store, *logs).count()}))
+    elif args.command == "publish":
+        publish.publish_database(store, args.url).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog import schemas
@@ -29,7 +29,7 @@ from spinlog.plans import publish as publish_plan
 from spinlog.plans import refresh as refresh_plan
 from spinlog.plans import repair as repair_plan
 from spinlog.plans import reports as report_plans
-from spinlog.session import materialise, new_run_dir, use_utc
+from spinlog.session import materialise, new_run_dir, stage, use_utc
 from spinlog.sources import export as export_sink
 from spinlog.sources import jdbc
 from spinlog.sources import lookups
@@ -79,9 +79,13 @@ def _new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landed play pages ---------------------------------------------------------
 
 
-def read_play_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per play item of every parseable page, repeated pages read once."""
-    items = _items(spark, tables_dir).select(
+def read_play_pages(spark: SparkSession, tables_dir: str, seen: Observation | None = None) -> DataFrame:
+    """One row per play item of every parseable page, repeated pages read once.
+
+    ``seen`` counts the pages whose body does not parse (unparseable_pages)
+    while the rows are computed.
+    """
+    items = pages_source.play_items(_landed(spark, tables_dir, "play_pages"), seen).select(
         *pages_source.ITEM_KEY, "played_at", "track_id", "song_name", "isrc"
     )
     return pages_source.distinct_items(items)
@@ -111,8 +115,8 @@ def filter_new_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_batch_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The batch's play, song and artist projections, flattened once."""
-    flat = P.flatten_plays(_items(spark, tables_dir))
+    """The batch's play, song and artist projections of one flattened and stored batch."""
+    flat, _ = stage(P.flatten_plays(_items(spark, tables_dir)), "batch")
     plays = flat.select(*pages_source.ITEM_KEY, "played_at", "track_id")
     songs = flat.select(*P.SONG_COLUMNS)
     artists = flat.select("artist_id", "artist_name")

@@ -9,7 +9,7 @@ yielding partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spinlog import schemas
@@ -56,12 +56,16 @@ def _track_state(track: Column) -> Column:
     )
 
 
-def play_items(pages: DataFrame) -> DataFrame:
-    """One row per element of ``items`` of every parseable landed page, flattened."""
-    return items_of(parse_play_pages(pages))
+def play_items(pages: DataFrame, seen: Observation | None = None) -> DataFrame:
+    """One row per element of ``items`` of every parseable landed page, flattened.
+
+    ``seen`` gets unparseable_pages, the landed pages whose body does not
+    parse, once the rows have been computed.
+    """
+    return items_of(parse_play_pages(pages), seen)
 
 
-def items_of(parsed: DataFrame) -> DataFrame:
+def items_of(parsed: DataFrame, seen: Observation | None = None) -> DataFrame:
     """One row per element of ``items`` of every parseable page, flattened.
 
     Columns: listener_id, fetched_at, pos (0-based), played_at (as given),
@@ -74,7 +78,10 @@ def items_of(parsed: DataFrame) -> DataFrame:
     and item-level consumers call :func:`distinct_items` on the narrow
     projection they need, which shuffles far less than de-duplicating bodies.
     """
-    return flat_entries(parsed).where(F.col("pos").isNotNull()).drop("parsed", "bad_body")
+    entries = flat_entries(parsed)
+    if seen is not None:
+        entries = entries.observe(seen, F.count_if(~F.col("parsed")).alias("unparseable_pages"))
+    return entries.where(F.col("pos").isNotNull()).drop("parsed", "bad_body")
 
 
 def flat_entries(parsed: DataFrame) -> DataFrame:

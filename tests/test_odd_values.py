@@ -53,3 +53,13 @@ def test_csv_exports_keep_every_text(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").coalesce(1)
     path = export.export_report(rows, "texts", str(tmp_path), datetime(2026, 1, 1))
     assert {r.n: r.t for r in export.read_report(spark, path, rows.schema).collect()} == dict(enumerate(texts))
+
+
+def test_unparseable_pages_are_counted_while_items_are_read(spark):
+    from pyspark.sql import Observation
+
+    bodies = ['{"items": [{"played_at": "x"}, null]}', '{"items": [', "[]", None, "{}"]
+    pages = spark.createDataFrame([(n, None, b) for n, b in enumerate(bodies)], "listener_id bigint, fetched_at timestamp, body string")
+    seen = Observation()
+    assert pages_source.play_items(pages, seen).count() == 2
+    assert seen.get == {"unparseable_pages": 3}
