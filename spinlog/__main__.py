@@ -5,8 +5,8 @@
 
 or the same arguments after ``spark-submit --py-files spinlog.zip spinlog/__main__.py``.
 
-Subcommands: init, ingest, enrich, report, refresh, repair, publish. The session must name a
-shared checkpoint folder (spark.checkpoint.dir).
+Subcommands: init, ingest, enrich, report, refresh, daily, repair, publish. The session must
+name a shared checkpoint folder (spark.checkpoint.dir).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.plans import enrich, ingest, publish, refresh, repair, reports
+from spinlog.plans import enrich, ingest, publish, refresh, repair, reports, summary
 from spinlog.session import use_utc
 from spinlog.sources import export
 from spinlog.sources.tables import TableStore, init_tables, read_landed
@@ -27,19 +27,19 @@ from spinlog.sources.tables import TableStore, init_tables, read_landed
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spinlog", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("init", "ingest", "enrich", "report", "refresh", "repair", "publish"):
+    for name in ("init", "ingest", "enrich", "report", "refresh", "daily", "repair", "publish"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="root folder of the stored tables")
-        if name in ("ingest", "enrich", "refresh", "repair"):
+        if name in ("ingest", "enrich", "refresh", "daily", "repair"):
             p.add_argument("--landed", required=True, help="folder of the landed <name>.parquet responses")
         if name == "publish":
             p.add_argument("--url", required=True, help="JDBC URL of the database, with user and password")
-        if name in ("report", "refresh"):
+        if name in ("report", "refresh", "daily"):
             p.add_argument("--exports", required=True, help="folder that receives the report folders")
             p.add_argument("--format", choices=export.FORMATS, default="csv")
         if name == "ingest":
             p.add_argument("--keep-late", action="store_true", help="backfill: keep late plays never stored")
-        if name in ("ingest", "refresh"):
+        if name in ("ingest", "refresh", "daily"):
             p.add_argument("--since", type=datetime.fromisoformat, help="read only pages fetched from this time on")
         if name == "enrich":
             p.add_argument("--retry-server-errors", action="store_true", help="leave 5xx lookups pending")
@@ -101,6 +101,12 @@ def main(argv: list[str] | None = None) -> None:
             args.format,
         )
         print(json.dumps({"exports": result.exports, "counts": result.counts}))
+    elif args.command == "daily":
+        logs = [read_landed(spark, landed, name) for name in ("recording_lookups", "feature_lookups")]
+        result = refresh.daily_refresh(store, *_pages(spark, landed, args.since), *logs, run_ts)
+        for name, report in (("data_by_hour", result.hourly), ("data_by_day", summary.weekday_profile(store))):
+            print(export.export_report(report, name, args.exports, run_ts, args.format))
+        print(json.dumps(result.counts))
     elif args.command == "repair":
         repair.repair_tables(store, *_pages(spark, landed, None)).groupBy("kind", "outcome").count().show()
         logs = [read_landed(spark, landed, name) for name in ("recording_lookups", "feature_lookups")]

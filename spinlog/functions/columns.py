@@ -49,6 +49,11 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
 
 
+def is_json(text: Column) -> Column:
+    """Whether text is one whole JSON value of any kind; null for null."""
+    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull())
+
+
 def whole_number(text: Column) -> Column:
     """The whole part of a number given as text; null if it is none or too large."""
     return text.try_cast("decimal(38,9)").try_cast("bigint")

@@ -545,6 +545,15 @@ def _ingest(spark: SparkSession, tables_dir: str, late_data: str) -> DataFrame:
     return result.plays
 
 
+def _pages_around(spark: SparkSession, tables_dir: str, since: datetime) -> list[list[DataFrame]]:
+    """The landed play and artist pages fetched before a time, and those fetched from it on."""
+    bound = F.lit(since).cast("timestamp")
+    return [
+        [_landed(spark, tables_dir, name).where(chosen) for name in ("play_pages", "artist_pages")]
+        for chosen in (F.col("fetched_at") < bound, F.col("fetched_at") >= bound)
+    ]
+
+
 def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental load of the landed pages; returns the plays appended."""
     return _ingest(spark, tables_dir, "drop")
@@ -557,14 +566,27 @@ def ingest_new_pages(spark: SparkSession, tables_dir: str, since: datetime = SIN
     files, so the second load parses no earlier page.
     """
     store = _writable_store(spark, tables_dir, "ingest")
-    bound = F.lit(since).cast("timestamp")
-    loaded = []
-    for load, chosen in ((1, F.col("fetched_at") < bound), (2, F.col("fetched_at") >= bound)):
-        pages = [_landed(spark, tables_dir, name).where(chosen) for name in ("play_pages", "artist_pages")]
-        loaded.append(ingest_plan.ingest_plays(store, *pages).plays.select(F.lit(load).alias("load"), "*"))
+    loaded = [
+        ingest_plan.ingest_plays(store, *pages).plays.select(F.lit(load).alias("load"), "*")
+        for load, pages in enumerate(_pages_around(spark, tables_dir, since), 1)
+    ]
     return loaded[0].unionByName(loaded[1])
 
 
+def daily_refresh(spark: SparkSession, tables_dir: str, since: datetime = SINCE) -> DataFrame:
+    """Two scheduled refreshes, of the pages fetched before ``since`` and of those after; both hourly reports.
+
+    The second reads neither the earlier pages nor the plays stored before it.
+    """
+    store = _writable_store(spark, tables_dir, "refresh")
+    logs = [_landed(spark, tables_dir, name) for name in ("recording_lookups", "feature_lookups")]
+    reports = [
+        refresh_plan.daily_refresh(store, *pages, *logs, RUN_TS).hourly.select(F.lit(run).alias("run"), "*")
+        for run, pages in enumerate(_pages_around(spark, tables_dir, since), 1)
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def ingest_plays_keep_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill load keeping late plays never stored; returns the plays appended."""
     return _ingest(spark, tables_dir, "keep")

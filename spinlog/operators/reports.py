@@ -40,6 +40,13 @@ def hourly_track_counts(
     )
 
 
+def track_time_counts(plays: DataFrame) -> DataFrame:
+    """Plays per (track_id, weekday, hour) in UTC: sums that add up over separate loads."""
+    hour, weekday = C.hour_of(F.col("played_ts")), C.weekday_of(F.col("played_ts"))
+    grouped = distinct_plays(plays).groupBy("track_id", weekday.alias("weekday"), hour.alias("hour"))
+    return grouped.agg(F.count(F.lit(1)).alias("n"))
+
+
 def scorable_tracks(song_data: DataFrame, features: DataFrame) -> DataFrame:
     """Tracks whose recording has both a danceability and a timbre label.
 
@@ -136,11 +143,26 @@ def hourly_profile_rows(
     offset: int | None = 2,
     tz: str | None = None,
 ) -> DataFrame:
-    """The hour-of-day report, ordered by the hour before the display shift.
+    """The hour-of-day report of plays, ordered by the hour before the display shift.
+
+    With ``tz`` the hour is local time in that zone and no shift is applied.
+    """
+    counts = hourly_track_counts(plays, by, tz)
+    return profile_of_counts(counts, song_data, features, genre_rows, by, None if tz is not None else offset)
+
+
+def profile_of_counts(
+    counts: DataFrame,
+    song_data: DataFrame,
+    features: DataFrame,
+    genre_rows: DataFrame,
+    by: Sequence[str] = (),
+    offset: int | None = 2,
+) -> DataFrame:
+    """The hour-of-day report from plays per (by..., h, track_id).
 
     Scores and entries cover scorable plays; the genre covers every play whose
-    artist has genres. Hours without a scorable play have no row. With ``tz``
-    the hour is local time in that zone and no shift is applied.
+    artist has genres. Hours without a scorable play have no row.
 
     Both sides start from the same reduced counts, so plays are scanned and
     shuffled once and the second side reuses that exchange. The keys come
@@ -149,12 +171,11 @@ def hourly_profile_rows(
     make the two scans differ.
     """
     keys = [*by, "h"]
-    counts = hourly_track_counts(plays, by, tz)
     scores = score_counts(counts, song_data, features, keys).alias("s")
     top = top_genre(genre_counts_from(counts, song_data, genre_rows, keys), keys).alias("t")
     same_keys = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
     joined = scores.join(top, same_keys, "left").select("s.*", "t.most_common_genre")
-    shown = F.col("h").cast("int") if tz is not None or offset is None else C.shift_hour(F.col("h"), offset)
+    shown = F.col("h").cast("int") if offset is None else C.shift_hour(F.col("h"), offset)
     return joined.orderBy(*by, "h").select(
         *by,
         shown.alias("hour_of_day"),
@@ -173,6 +194,11 @@ def weekday_rows(plays: DataFrame, song_data: DataFrame, features: DataFrame) ->
         .groupBy(C.weekday_of(F.col("played_ts")).alias("weekday"), "track_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return weekdays_of_counts(counts, song_data, features)
+
+
+def weekdays_of_counts(counts: DataFrame, song_data: DataFrame, features: DataFrame) -> DataFrame:
+    """The weekday report from plays per (weekday, track_id)."""
     scorable = scorable_tracks(song_data, features).select("track_id")
     return (
         counts.join(scorable, "track_id")

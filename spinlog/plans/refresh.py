@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinlog.plans import enrich as enrich_plan
 from spinlog.plans import ingest as ingest_plan
 from spinlog.plans import reports as report_plans
+from spinlog.plans import summary
 from spinlog.sources import export as export_sink
 from spinlog.sources.tables import TableStore
 
@@ -57,6 +58,25 @@ def ingest_and_enrich(
     return counts
 
 
+def daily_refresh(
+    store: TableStore,
+    play_pages: DataFrame,
+    artist_pages: DataFrame,
+    recording_log: DataFrame,
+    feature_log: DataFrame,
+    run_ts: datetime,
+) -> RefreshResult:
+    """Load newly landed pages, enrich, and return the hourly report as it stands then.
+
+    Pass only the pages landed since the last refresh. The report comes from
+    the stored counts of plays, so earlier plays are read by the first refresh
+    alone; what this run adds to songs, genres and features counts for them too.
+    """
+    summary.start_counts(store)
+    counts = ingest_and_enrich(store, play_pages, artist_pages, recording_log, feature_log, run_ts)
+    return RefreshResult(hourly=summary.hourly_profile(store), counts=counts)
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The run counts as rows (metric, n)."""
     rows = [(m, int(counts.get(m, 0))) for m in COUNT_ORDER]

@@ -108,8 +108,35 @@ QUARANTINE_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Counts that every load adds to, so that reports need not read the plays again.
+SUMMARY_TABLES: dict[str, T.StructType] = {
+    "play_counts": T.StructType(
+        [
+            T.StructField("track_id", T.StringType()),
+            T.StructField("weekday", T.IntegerType()),
+            T.StructField("hour", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+        ]
+    ),
+}
+
+# What became of response files: every play response, and files that could not be read.
+RESPONSE_TABLES: dict[str, T.StructType] = {
+    "responses": T.StructType(
+        [
+            T.StructField("listener_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("readable", T.BooleanType()),
+            T.StructField("items", T.LongType()),
+            T.StructField("rejected", T.LongType()),
+            T.StructField("new_plays", T.LongType()),
+        ]
+    ),
+    "unreadable_files": T.StructType([T.StructField("file", T.StringType())]),
+}
+
 # Everything a store can hold.
-ALL_TABLES = STORED_TABLES | QUARANTINE_TABLES
+ALL_TABLES = STORED_TABLES | QUARANTINE_TABLES | SUMMARY_TABLES | RESPONSE_TABLES
 
 # One line for each folder that a commit adds to a table or takes from it.
 COMMIT = T.StructType(

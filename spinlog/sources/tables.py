@@ -143,6 +143,10 @@ class TableStore:
         """Only the rows committed under the root (not the snapshot's)."""
         return self._own_df(name, self._named(name))
 
+    def parts(self, name: str) -> int:
+        """How many commits' rows a table is made of."""
+        return len(self._named(name) - {SNAPSHOT, EMPTY})
+
     def scan(self, name: str, columns: list[str]) -> DataFrame:
         """Chosen columns of a table; Parquet reads only those columns."""
         return self.table(name).select(*columns)
