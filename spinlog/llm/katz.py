@@ -8,7 +8,9 @@ Counts and scores come from one table of postings: every token with the token
 before it and its document, dealt to slices by the word. A slice counts its
 bigrams and scores them as far as it can; what depends on the context alone is
 kept by slices of contexts. Words that make up more than a thousandth of all
-tokens are dealt by word and context, so no slice holds all of one.
+tokens are dealt by word and context, so no slice holds all of one. A slice
+knows only the texts that have a word in it, so its size does not grow with the
+number of texts.
 """
 
 from __future__ import annotations
@@ -29,7 +31,11 @@ CLASSES = 5  # counts up to this one are discounted by Good-Turing
 KEPT = 0.999  # share that larger counts keep, so that every context can back off
 END = np.uint64(1)
 SHORT = np.uint64((1 << 48) - 1)
-CHUNK_TOKENS, CHUNK_DOCS = 2_000_000, 60_000
+# A text's place in its chunk takes 15 bits; the 16th marks texts held out.
+CHUNK_TOKENS, CHUNK_DOCS = 2_000_000, 30_000
+HELD = 1 << 15
+# Bytes of text for each group that counts words.
+COUNTED_BYTES = 500_000_000
 SLICE_TOKENS = 3_000_000
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +56,13 @@ def joined(data: list[bytes], kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(data), kind)
 
 
+def groups(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(part, its positions in rising order) for every part that occurs."""
+    order = np.argsort(parts, kind="stable")
+    found, begins = np.unique(parts[order], return_index=True)
+    return zip(found.tolist(), np.split(order, begins[1:]), strict=False)
+
+
 def count_classes(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, ... up to one more than the discounted ones."""
     return np.bincount(counts[(counts > 0) & (counts <= CLASSES + 1)].astype(np.int64), minlength=CLASSES + 2)[1:]
@@ -177,7 +190,8 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     Without training texts, every word is unknown and certain.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).alias("text"))
-    known, everything = learn_words(rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known, everything = learn_words(rows, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // COUNTED_BYTES))
     slices = max(1, -(-everything // SLICE_TOKENS))
     id_kind = rows.schema["id"].dataType.simpleString()
 
@@ -191,27 +205,31 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
             order = np.lexsort((tokens, dealt)) if slices > 1 else np.argsort(tokens)
             bounds = np.searchsorted(dealt[order], np.arange(slices + 1, dtype=np.uint64))
             chunk = (TaskContext.get().partitionId() << 24) + number
+            marked = (places + held[places] * HELD).astype("<u2")
             for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                first = s == chunk % slices  # the ids travel once
+                if a == b and not first:
+                    continue
                 mine = order[a:b]
                 begins = np.flatnonzero(np.diff(tokens[mine], prepend=np.uint64(0)) != 0)
                 runs = np.diff(np.append(begins, len(mine)))
-                blobs = (six_bytes(tokens[mine][begins]), runs.astype("<u4").tobytes(), six_bytes(before[mine]), places[mine].astype("<u2").tobytes(), np.packbits(held).tobytes())
-                columns = [pa.array([s], pa.int32()), pa.array([chunk], pa.int64()), pa.array([len(held)], pa.int32()), *(pa.array([x], pa.binary()) for x in blobs)]
-                first = s == chunk % slices  # the ids travel once
+                blobs = (six_bytes(tokens[mine][begins]), runs.astype("<u4").tobytes(), six_bytes(before[mine]), marked[mine].tobytes(), np.packbits(held).tobytes() if first else None)
+                columns = [pa.array([s], pa.int32()), pa.array([chunk], pa.int64()), *(pa.array([x], pa.binary()) for x in blobs)]
                 columns.append(pa.array([ids.to_pylist() if first else None], pa.list_(ids.type)))
-                yield pa.RecordBatch.from_arrays(columns, names=["slice", "chunk", "docs", "words", "runs", "before", "places", "held", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, names=["slice", "chunk", "words", "runs", "before", "places", "held", "ids"])
 
     part_schema = f"kind string, to long, ids array<{id_kind}>, held binary, a binary, b binary, c binary, classes array<long>"
 
     def weigh(table: pa.Table) -> pa.Table:
         data = table.to_pydict()
-        sizes = np.array(data["docs"])
-        first = np.concatenate([[0], np.cumsum(sizes)])
         runs = joined(data["runs"], "<u4").astype(np.int64)
-        rows_of = np.array([len(p) // 2 for p in data["places"]])
-        place = joined(data["places"], "<u2").astype(np.int64) + np.repeat(first[:-1], rows_of)
-        held = np.concatenate([np.unpackbits(np.frombuffer(h, np.uint8), count=n).astype(bool) for h, n in zip(data["held"], sizes, strict=True)])
-        trained = ~held[place]
+        marked = joined(data["places"], "<u2").astype(np.int64)
+        trained = marked < HELD
+        row = np.repeat(np.arange(len(data["places"])), [len(p) // 2 for p in data["places"]])
+        # Only texts with a word of this slice take part: (row of their chunk, place in it).
+        texts, place = np.unique(row * HELD + marked % HELD, return_inverse=True)
+        first = np.searchsorted(texts, np.arange(len(data["places"]) + 1) * HELD)
+        del marked, row
         named, word = np.unique(from_six_bytes(data["words"]), return_inverse=True)
         word = np.repeat(word, runs)
         uses = np.bincount(word, trained, len(named)).astype(np.int64)
@@ -222,7 +240,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
         pairs = np.bincount(pair, trained, len(index)).astype(np.int64)
         count, met = uses[word], pairs[pair]
         seen = met > 0
-        total = len(held)
+        total = len(texts)
         value = np.where(seen, np.log10(np.maximum(met, 1)), np.log10(np.maximum(known.chance(uses), 1e-300))[word]) - np.log10(np.maximum(count, 1))
         sums = [np.bincount(place, value, total), np.bincount(place, np.log10(count + 1), total)]
         counts = [np.bincount(place, minlength=total), np.bincount(place, count > 0, total), *(np.bincount(place[class_of(met) == r], minlength=total) for r in range(1, CLASSES + 2))]
@@ -230,7 +248,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
         out = []
         for n, chunk in enumerate(data["chunk"]):
             here = slice(first[n], first[n + 1])
-            out.append({"kind": "texts", "to": chunk, "ids": data["ids"][n], "held": data["held"][n], "a": sums[:, here].tobytes(), "b": zlib.compress(counts[:, here].tobytes(), 1), "classes": None})
+            out.append({"kind": "texts", "to": chunk, "ids": data["ids"][n], "held": data["held"][n], "a": sums[:, here].tobytes(), "b": zlib.compress(counts[:, here].tobytes(), 1), "c": (texts[here] % HELD).astype("<u2").tobytes(), "classes": None})
         out[0]["classes"] = count_classes(pairs).tolist()
         # For every context here: its bigrams by count, their sum, and the chance of their words.
         kept = np.flatnonzero(pairs)
@@ -239,19 +257,17 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
         chance = np.bincount(where, known.chance(uses)[word[index[kept]]], len(contexts))
         numbers = np.stack([np.bincount(where, found, len(contexts)), *(np.bincount(where[found == r], minlength=len(contexts)) for r in range(1, CLASSES + 1))]).astype("<u4")
         asked = np.flatnonzero(~seen)
-        chunk_of = np.searchsorted(first, place[asked], side="right") - 1
-        for s in range(slices):
-            mine = np.flatnonzero(contexts % np.uint64(slices) == s)
-            if len(mine):
-                out.append({"kind": "contexts", "to": s, "a": six_bytes(contexts[mine]), "b": zlib.compress(numbers[:, mine].tobytes(), 1), "c": chance[mine].astype("<f8").tobytes()})
-            mine = np.flatnonzero(before[asked] % np.uint64(slices) == s)
-            if len(mine):
-                where_to = np.stack([np.array(data["chunk"])[chunk_of[mine]], place[asked[mine]] - first[chunk_of[mine]]])
-                out.append({"kind": "asked", "to": s, "a": six_bytes(before[asked[mine]]), "b": zlib.compress(where_to.astype("<i8").tobytes(), 1)})
+        for s, mine in groups((contexts % np.uint64(slices)).astype(np.int64)):
+            out.append({"kind": "contexts", "to": s, "a": six_bytes(contexts[mine]), "b": zlib.compress(numbers[:, mine].tobytes(), 1), "c": chance[mine].astype("<f8").tobytes()})
+        chunks = np.array(data["chunk"])
+        for s, mine in groups((before[asked] % np.uint64(slices)).astype(np.int64)):
+            text = texts[place[asked[mine]]]
+            where_to = np.stack([chunks[text // HELD], text % HELD])
+            out.append({"kind": "asked", "to": s, "a": six_bytes(before[asked[mine]]), "b": zlib.compress(where_to.astype("<i8").tobytes(), 1)})
         return pa.Table.from_pylist(out, schema=result_schema(data_type))
 
     data_type = _arrow_type(rows)
-    posted = rows.mapInArrow(post, f"slice int, chunk long, docs int, words binary, runs binary, before binary, places binary, held binary, ids array<{id_kind}>")
+    posted = rows.mapInArrow(post, f"slice int, chunk long, words binary, runs binary, before binary, places binary, held binary, ids array<{id_kind}>")
     parts = materialise(posted.groupBy("slice").applyInArrow(weigh, part_schema))
     classes = parts.filter("classes is not null").agg(*[F.sum(F.col("classes")[n]).alias(f"n{n}") for n in range(CLASSES + 1)]).first()
     shares = discounts(np.array([x or 0 for x in classes]))
@@ -273,23 +289,24 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
         at = np.searchsorted(contexts, wanted).clip(max=max(0, len(contexts) - 1))
         value = np.where(contexts[at] == wanted, weight[at], 0.0) if len(contexts) else np.zeros(len(wanted))
         out = []
-        for chunk in np.unique(to[0]):
-            here = to[0] == chunk
+        for chunk, here in groups(to[0]):
             places, which = np.unique(to[1][here], return_inverse=True)
-            out.append({"kind": "more", "to": int(chunk), "a": places.astype("<i8").tobytes(), "b": np.bincount(which, value[here]).tobytes()})
+            out.append({"kind": "more", "to": chunk, "a": places.astype("<i8").tobytes(), "b": np.bincount(which, value[here]).tobytes()})
         return pa.Table.from_pylist(out, schema=result_schema(data_type))
 
     answers = parts.filter("kind in ('contexts', 'asked')").groupBy("to").applyInArrow(back_off, part_schema)
 
     def finish(table: pa.Table) -> pa.Table:
         data = table.to_pydict()
-        sums, counts, ids, held = None, None, None, None
-        for n in sorted(range(len(data["kind"])), key=lambda n: data["kind"][n] != "texts"):
-            if data["kind"][n] == "texts":
-                a, b = np.frombuffer(data["a"][n]).reshape(2, -1), np.frombuffer(zlib.decompress(data["b"][n]), "<u4").reshape(CLASSES + 3, -1).astype(np.int64)
-                sums, counts = (a.copy(), b) if sums is None else (sums + a, counts + b)
-                if data["ids"][n] is not None:
-                    ids, held = data["ids"][n], np.unpackbits(np.frombuffer(data["held"][n], np.uint8), count=a.shape[1]).astype(bool)
+        listed = next(n for n, ids in enumerate(data["ids"]) if ids is not None)
+        ids = data["ids"][listed]
+        held = np.unpackbits(np.frombuffer(data["held"][listed], np.uint8), count=len(ids)).astype(bool)
+        sums, counts = np.zeros((2, len(ids))), np.zeros((CLASSES + 3, len(ids)), np.int64)
+        for n, kind in enumerate(data["kind"]):
+            if kind == "texts":
+                places = np.frombuffer(data["c"][n], "<u2")
+                sums[:, places] += np.frombuffer(data["a"][n]).reshape(2, -1)
+                counts[:, places] += np.frombuffer(zlib.decompress(data["b"][n]), "<u4").reshape(CLASSES + 3, -1)
             else:
                 sums[0][np.frombuffer(data["a"][n], "<i8")] += np.frombuffer(data["b"][n])
         score = sums[0] + np.log10(shares[1:]) @ counts[2:]
