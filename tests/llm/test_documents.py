@@ -50,6 +50,32 @@ def test_targets_stop_at_twice_a_source_and_share_the_rest(spark):
     assert found == {"a": 200.0, "b": 1000.0, None: 1800.0}
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_mix_takes_the_smallest_keys_and_follows_given_weights(spark, monkeypatch, few):
+    monkeypatch.setattr(mixing, "FEW_SOURCES", few)
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 50)
+    rows = [(n, "ab"[n % 2] if n % 3 else None, " ".join(["word"] * (1 + n % 7)), 4.0 if n % 5 == 0 else None) for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, good double")
+    given = {"quality": F.col("good"), "share": 0.4}
+    plan = mixing.plan_mix(docs, **given)
+    found = mixing.mix_sources(docs, plan, quality=F.col("good")).collect()
+    taken = {r.doc_id for r in found if r["__copies"]}
+    assert len(found) == 600 and {r["__copies"] for r in found} == {0, 1}
+    weight = F.coalesce("good", F.lit(1.0))
+    keys = {r.doc_id: r.k for r in docs.select("doc_id", mixing.draw_key(F.col("doc_id"), weight, 17).alias("k")).collect()}
+    for target in plan.collect():
+        mine = sorted((keys[n], n, len(text.split())) for n, source, text, _ in rows if source == target.source)
+        total, expected = 0, set()
+        for _, n, size in mine:
+            if total + size - target.target > size / 2:
+                break
+            total += size
+            expected.add(n)
+        assert taken & {n for _, n, _ in mine} == expected
+    share = lambda good: sum(n in taken for n, *_, g in rows if (g is not None) == good) / sum((g is not None) == good for *_, g in rows)
+    assert share(True) > 1.5 * share(False)
+
+
 def test_a_mix_comes_near_its_targets(spark):
     texts = [prose(n, 5 + n % 50) for n in range(600)] + [None, "", "  "]
     sources = [("a", "b", "c", None)[n % 4 if n % 3 else 0] for n in range(603)]
