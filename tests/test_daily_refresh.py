@@ -3,8 +3,11 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from spinlog import jobs
 from spinlog.plans import ingest, reports, summary
+from spinlog.sources.responses import save_responses
 from spinlog.sources.tables import TableStore
 from spinlog.streaming.responses import run_response_load
 
@@ -65,6 +68,23 @@ def test_response_files_are_loaded_once_and_accounted_for(spark, tmp_path):
     assert store.table("unreadable_files").count() == 3
 
 
+def test_many_responses_share_a_file(spark, tmp_path):
+    """Made-up responses: some break lines, one is empty and one damaged on purpose."""
+    track = {"id": "t1", "name": "one", "artists": [{"id": "a1", "name": "A"}]}
+    page = [json.dumps({"items": [{"played_at": f"2024-01-07T{h:02}:00:00Z", "track": track}]}, indent=h % 2 or None) for h in range(20)]
+    bodies = [*page, "", '{"items": [\n--\n', '{"items": []}\n']
+    place = F.concat(F.lit("plays/listener_id="), "n", F.lit("/fetched_at=20240108T000000.000000Z"))
+    save_responses(spark.createDataFrame(list(enumerate(bodies)), "n int, body string").coalesce(1), place, str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed").rglob("part-*"))) == 1
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        report = run_response_load(store, str(tmp_path / "landed"), str(tmp_path / "checkpoint"))
+        got = sorted((r.listener_id, r.readable, r["items"], r.new_plays) for r in report.collect())
+        assert got == [(n, n not in (20, 21), int(n < 20), int(n < 20)) for n in range(23)]
+        assert sorted(r.number for r in store.table("unreadable_files").collect()) == [20, 21]
+    assert {r.body for r in store.table("unparseable_pages").collect()} == set(bodies[20:22])
+
+
 def test_both_refreshes_report_every_hour_they_know(spark, data_dir):
     rows = jobs.daily_refresh(spark, os.path.join(data_dir, "sf0.001")).collect()
     first, second = ({r.hour_of_day: r.entries for r in rows if r.run == run} for run in (1, 2))
