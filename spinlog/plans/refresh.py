@@ -11,6 +11,7 @@ from spinlog.plans import enrich as enrich_plan
 from spinlog.plans import ingest as ingest_plan
 from spinlog.plans import reports as report_plans
 from spinlog.plans import summary
+from spinlog.session import materialise
 from spinlog.sources import export as export_sink
 from spinlog.sources.tables import TableStore
 
@@ -99,7 +100,7 @@ def refresh_and_export(
     are then computed on the tables as they stand.
     """
     counts = ingest_and_enrich(store, play_pages, artist_pages, recording_log, feature_log, run_ts)
-    hourly = report_plans.hourly_profile(store)
+    hourly = materialise(report_plans.hourly_profile(store))  # exported and returned
     wide = report_plans.wide_plays_indexed(store)
     exports = {
         "data_by_hour": export_sink.export_report(hourly, "data_by_hour", out_dir, run_ts, fmt),

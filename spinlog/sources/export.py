@@ -1,7 +1,7 @@
 """Report exports: one folder per report and run, named from the run time.
 
 Reports are written by the executors straight to the output folder (CSV with
-a header line, or Parquet), never gathered on the driver. A folder that
+a header line, compressed by gzip, or Parquet), never gathered on the driver. A folder that
 already exists is an error, so a rerun cannot silently replace an export.
 """
 
@@ -47,7 +47,8 @@ def export_report(df: DataFrame, name: str, out_dir: str, run_ts: datetime, fmt:
     path = export_path(out_dir, name, run_ts)
     if fmt == "csv":
         marked = {n: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for n, c in _text_columns(df.schema).items()}
-        df.withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=True, emptyValue="").csv(path)
+        writer = df.withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=True, emptyValue="")
+        writer.csv(path, compression="gzip")
     else:
         df.write.mode("errorifexists").parquet(path)
     return path

@@ -10,6 +10,12 @@ from spinlog.sources import lookups
 from spinlog.sources import pages as pages_source
 
 
+def test_index_within_takes_equal_rows_once(spark):
+    df = spark.createDataFrame([(g, o) for g in (None, "a") for o in range(40)] * 3, "g string, o int").repartition(5)
+    rows = index_within(df, "g", ["o"], "idx", partitions=7, distinct=True).collect()
+    assert len(rows) == 80 and all(r.o == r.idx for r in rows)
+
+
 def test_index_within_splits_a_hot_group(spark):
     # One listener holds most rows, so it spans several range partitions.
     rows = [(1, i, f"t{i:05d}") for i in range(3000)] + [(2, i, f"t{i:05d}") for i in range(40)] + [(3, 5, "a")]

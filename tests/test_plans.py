@@ -3,10 +3,14 @@
 import contextlib
 import io
 import os
+from datetime import datetime
 
 import pytest
 
 from spinlog import jobs
+from spinlog.plans import reports
+from spinlog.sources.export import export_report
+from spinlog.sources.tables import TableStore
 
 BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -73,3 +77,14 @@ def test_hourly_report_scans_plays_once(spark, data_dir, name):
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert plan.count("plays.parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_wide_export_numbers_narrow_plays_and_compresses(spark, data_dir, tmp_path):
+    store = TableStore(spark, None, os.path.join(data_dir, "sf0.001"))
+    wide = reports.wide_plays_indexed(store)
+    # Numbered plays get their songs where they are: no shuffle carries the wide columns.
+    assert "hashpartitioning" not in _plan(wide)
+    rows, expected = wide.drop("row_index"), reports.wide_plays(store)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.select(*rows.columns).collect()))
+    path = export_report(wide, "large_sheet", str(tmp_path), datetime(2026, 1, 1))
+    assert {name[-7:] for name in os.listdir(path) if name.startswith("part-")} == {".csv.gz"}
